@@ -15,20 +15,27 @@ from pyspark.sql import functions as F
 def strict_json(text: Column) -> Column:
     """The single JSON value in ``text`` as a VARIANT, or null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    # The element is taken inside a lambda so ``items`` is evaluated once.
+    return F.get(F.transform(F.array(items),
+                             lambda a: F.when(F.array_size(a) == 1, F.get(a, 0))), 0)
+
+
+_TYPE_NAMES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string",
+               "BOOLEAN": "boolean", "VOID": "null", "BIGINT": "number", "INT": "number",
+               "SMALLINT": "number", "TINYINT": "number", "DECIMAL": "number",
+               "DOUBLE": "number", "FLOAT": "number"}
 
 
 def vtype(v: Column) -> Column:
-    """Coarse JSON type of a VARIANT: object, array, string, number, boolean, null."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s == "VOID", "null")
-            .otherwise("number"))
+    """Coarse JSON type of a VARIANT: object, array, string, number, boolean, null.
+
+    ``v`` is referenced once, so nesting this inside other expressions keeps
+    the plan linear in size.
+    """
+    names = F.create_map(*[F.lit(x) for kv in _TYPE_NAMES.items() for x in kv])
+    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    return F.try_element_at(names, head)
 
 
 def field(v: Column, name: str) -> Column:

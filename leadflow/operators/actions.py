@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leadflow import AS_OF
 from leadflow.functions.json import as_string, field, strict_json, vtype
 from leadflow.functions.text import WS_CLASS, ustrip
-from leadflow.operators.ranking import first_per_key, top_n
+from leadflow.operators.ranking import first_per_key, top_n, where_computed
 from leadflow.operators.scoring import crm_stage
 from leadflow.sources.store import latest_per_key
 
@@ -125,11 +125,11 @@ REQUEST_COLUMNS = ["request_id", "received_at", "status_code", "error_kind", "ev
 
 
 def accepted_requests(validated: DataFrame) -> DataFrame:
-    return validated.where(F.col("status_code") == 200).select(*REQUEST_COLUMNS)
+    return where_computed(validated, F.col("status_code") == 200).select(*REQUEST_COLUMNS)
 
 
 def webhook_rejects(validated: DataFrame) -> DataFrame:
-    return validated.where(F.col("status_code") != 200).select(
+    return where_computed(validated, F.col("status_code") != 200).select(
         "request_id", "received_at", "status_code", "error_kind", "body", "signature")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.json import field, strict_json, vtype
 from leadflow.functions.text import chunk_pieces, clean_html, file_lead_id, file_stem, ustrip
+from leadflow.operators.ranking import where_computed
 
 MESSAGE_SEPARATOR = "\n\n---\n\n"
 
@@ -33,7 +34,7 @@ def parse_threads(threads: DataFrame) -> DataFrame:
 
 def rejected_threads(parsed: DataFrame) -> DataFrame:
     """Thread files that cannot be read, with the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "reason")
+    return where_computed(parsed, F.col("reason").isNotNull()).select("file_name", "reason")
 
 
 def _messages(doc: Column) -> Column:
@@ -54,7 +55,7 @@ def _body(msg: Column) -> Column:
 
 def clean_email_html(parsed: DataFrame) -> DataFrame:
     """One row per message of a readable thread: its body as plain text."""
-    return (parsed.where(F.col("reason").isNull())
+    return (where_computed(parsed, F.col("reason").isNull())
             .select("file_name", F.posexplode(_messages(F.col("doc"))).alias("msg_i", "msg"))
             .select("file_name", F.col("msg_i").cast("int"),
                     clean_html(_body(F.col("msg"))).alias("text")))
@@ -68,7 +69,7 @@ def flatten_threads(parsed: DataFrame) -> DataFrame:
     text = F.array_join(F.transform(_messages(F.col("doc")), render), MESSAGE_SEPARATOR)
     lead = F.coalesce(F.try_variant_get(F.col("doc"), "$._crm_enrichment.lead_id", "bigint"),
                       F.lit(0).cast("bigint"))
-    return (parsed.where(F.col("reason").isNull())
+    return (where_computed(parsed, F.col("reason").isNull())
             .select("file_name", lead.alias("lead_id"), text.alias("text")))
 
 

@@ -54,3 +54,17 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return (df.groupBy(*keys).agg(F.min_by(row, rank).alias("_row"))
             .select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
             .select(*df.columns))
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep rows where ``condition`` holds, evaluating it once per row.
+
+    A plain ``where`` on a column derived by heavy expressions (JSON parsing,
+    signature checks) is pushed below the projections that derive it, and the
+    optimizer then copies those expressions into the predicate, so they run
+    twice per row and the plan grows with every copy. Emitting each kept row
+    through a one-element generator keeps the condition where it is computed.
+    """
+    keep = F.when(F.coalesce(condition, F.lit(False)), F.array(F.lit(True))).otherwise(
+        F.array().cast("array<boolean>"))
+    return df.withColumn("_keep", F.explode(keep)).drop("_keep")
