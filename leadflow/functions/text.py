@@ -52,6 +52,15 @@ def sanitize(c: Column, drop_backslash: bool = False) -> Column:
     return ustrip(collapse_ws(out))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Expressions referenced inside a higher-order function's lambda are
+    evaluated once per element; binding them first avoids that.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def chunk_pieces(text: Column, size: int = 300, overlap: int = 50,
                  min_chars: int = 20) -> Column:
     """Overlapping character windows of ``text`` as an array, in order.
@@ -63,10 +72,12 @@ def chunk_pieces(text: Column, size: int = 300, overlap: int = 50,
     if not 0 <= overlap < size:
         raise ValueError("overlap must be in [0, size)")
     step = size - overlap
-    t = F.coalesce(text, F.lit(""))
-    starts = F.sequence(F.lit(0), F.greatest(F.length(t), F.lit(1)) - 1, F.lit(step))
-    pieces = F.transform(starts, lambda s: ustrip(F.substr(t, s + 1, F.lit(size))))
-    return F.filter(pieces, lambda p: F.length(p) > min_chars)
+
+    def windows(t: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.length(t), F.lit(1)) - 1, F.lit(step))
+        pieces = F.transform(starts, lambda s: ustrip(F.substr(t, s + 1, F.lit(size))))
+        return F.filter(pieces, lambda p: F.length(p) > min_chars)
+    return let(F.coalesce(text, F.lit("")), windows)
 
 
 def file_stem(name: Column) -> Column:

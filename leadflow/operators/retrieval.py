@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadflow.functions.text import excerpt, sanitize, ustrip
+from leadflow.functions.text import excerpt, let, sanitize, ustrip
 from leadflow.operators.ranking import top_k_per_key
 
 DIM = 384
@@ -92,14 +92,18 @@ def vector_norm(emb: Column) -> Column:
 
 def query_norm(qb: Column) -> Column:
     """|q| for a query given as its token-bucket list."""
-    return F.sqrt(F.aggregate(qb, F.lit(0).cast("bigint"),
-                              lambda acc, b: acc + F.size(F.filter(qb, lambda x: x == b)))
-                  .cast("double"))
+    def norm(q: Column) -> Column:
+        return F.sqrt(F.aggregate(q, F.lit(0).cast("bigint"),
+                                  lambda acc, b: acc + F.size(F.filter(q, lambda x: x == b)))
+                      .cast("double"))
+    return let(qb, norm)
 
 
 def dot_with_buckets(emb: Column, qb: Column) -> Column:
-    return F.aggregate(qb, F.lit(0.0).cast("double"),
-                       lambda acc, b: acc + F.element_at(emb, b + 1).cast("double"))
+    def dot(e: Column) -> Column:
+        return F.aggregate(qb, F.lit(0.0).cast("double"),
+                           lambda acc, b: acc + F.element_at(e, b + 1).cast("double"))
+    return let(emb, dot)
 
 
 def cosine(dot: Column, qnorm: Column, cnorm: Column) -> Column:
@@ -130,8 +134,11 @@ def semantic_search(index: DataFrame, queries: DataFrame, k: int = 5,
     emb = F.col("embedding")
     entries = F.filter(F.transform(emb, lambda v, i: F.struct(i.alias("b"), v.alias("c"))),
                        lambda e: e["c"] > 0)
-    c_terms = index.select(F.col("id").alias("chunk_id"), vector_norm(emb).alias("cnorm"),
-                           F.explode(entries).alias("t")) \
+    # Norms and sparse entries are computed per chunk before exploding; an
+    # expression listed beside a generator would be evaluated per output row.
+    c_sparse = index.select(F.col("id").alias("chunk_id"), vector_norm(emb).alias("cnorm"),
+                            entries.alias("entries"))
+    c_terms = c_sparse.select("chunk_id", "cnorm", F.explode("entries").alias("t")) \
         .select("chunk_id", "cnorm", F.col("t.b").alias("b"), F.col("t.c").alias("c"))
 
     n_queries = queries.limit(MAX_BROADCAST_QUERIES + 1).count()

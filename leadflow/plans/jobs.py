@@ -45,6 +45,19 @@ def _index(t: Tables) -> DataFrame:
     return RT.embed_chunks(_chunks(t))
 
 
+def _stored_index(t: Tables) -> DataFrame:
+    """The chunk index written once to this run's table store, then read back.
+
+    Searches read the index several times (terms, norms, metadata); reading a
+    stored copy chunks and embeds each document once and cuts the lineage.
+    """
+    from leadflow.sources.store import TableStore
+    from leadflow.streaming.jobs import run_folder
+    store = TableStore(t.spark, f"{run_folder(t.spark)}/tables")
+    store.replace(_index(t), "chunk_index")
+    return store.read("chunk_index")
+
+
 def _scoring_input(t: Tables) -> DataFrame:
     return LD.scoring_input(_current(t), AS_OF)
 
@@ -207,36 +220,36 @@ def source_counts(spark, tables_dir):
 
 def semantic_search(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return RT.semantic_search(_index(t), t.signal_queries, k=5)
+    return RT.semantic_search(_stored_index(t), t.signal_queries, k=5)
 
 
 def search_by_lead(spark, tables_dir):
     t = _t(spark, tables_dir)
-    hits = RT.search_by_lead(_index(t), RT.scoring_queries(_scoring_input(t)), k=5)
+    hits = RT.search_by_lead(_stored_index(t), RT.scoring_queries(_scoring_input(t)), k=5)
     return hits.select("lead_id", "rank", "chunk_id", "score")
 
 
 def lead_buying_context(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return RT.lead_buying_context(_index(t), _scoring_input(t), k=5)
+    return RT.lead_buying_context(_stored_index(t), _scoring_input(t), k=5)
 
 
 def leads_by_signal(spark, tables_dir):
     t = _t(spark, tables_dir)
-    index = _index(t)
+    index = _stored_index(t)
     hits = RT.semantic_search(index, t.signal_queries, k=5)
     return RT.leads_by_signal(hits, index, n=10)
 
 
 def scoring_context(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return RT.scoring_context(_index(t), _scoring_input(t), k=5)
+    return RT.scoring_context(_stored_index(t), _scoring_input(t), k=5)
 
 
 def analyst_context(spark, tables_dir):
     t = _t(spark, tables_dir)
     ids = t.score_writes.select("lead_id").distinct()
-    return RT.analyst_context(_index(t), ids, k=3)
+    return RT.analyst_context(_stored_index(t), ids, k=3)
 
 
 # ---- scoring -----------------------------------------------------------------

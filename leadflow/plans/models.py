@@ -35,7 +35,7 @@ def _prompts(t: Tables, index: DataFrame) -> tuple[DataFrame, DataFrame]:
 def scoring_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    _, prompts = _prompts(t, RT.embed_chunks(jobs._chunks(t)))
+    _, prompts = _prompts(t, jobs._stored_index(t))
     return prompts
 
 
@@ -43,7 +43,7 @@ def judge_leads(spark: SparkSession, tables_dir: str, factory=None) -> DataFrame
     """One scoring reply per current lead (stand-in judge unless a model is given)."""
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    leads, prompts = _prompts(t, RT.embed_chunks(jobs._chunks(t)))
+    leads, prompts = _prompts(t, jobs._stored_index(t))
     return M.judge_leads(prompts, leads, AS_OF, factory)
 
 
@@ -56,13 +56,13 @@ def _analyst_inputs(t: Tables, index: DataFrame) -> DataFrame:
 def summarize_leads(spark: SparkSession, tables_dir: str, factory=None) -> DataFrame:
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    return M.summarize_leads(_analyst_inputs(t, RT.embed_chunks(jobs._chunks(t))), factory)
+    return M.summarize_leads(_analyst_inputs(t, jobs._stored_index(t)), factory)
 
 
 def decide_routes(spark: SparkSession, tables_dir: str, factory=None) -> DataFrame:
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    summaries = M.summarize_leads(_analyst_inputs(t, RT.embed_chunks(jobs._chunks(t))))
+    summaries = M.summarize_leads(_analyst_inputs(t, jobs._stored_index(t)))
     return M.decide_routes(summaries, RO.routing_input(t.score_writes, 0), factory)
 
 
