@@ -281,10 +281,13 @@ def alert_messages(requests: DataFrame, pools: DataFrame,
                        why.alias("why"), footer.alias("footer"))
 
 
-def alert_payload(messages: DataFrame) -> Column:
+def _text(kind: str, c: Column) -> Column:
+    return F.struct(F.lit(kind).alias("type"), c.alias("text"))
+
+
+def alert_payload() -> Column:
     """Chat message JSON: header, fields, reason, divider and footer blocks."""
-    del messages
-    text = lambda kind, c: F.struct(F.lit(kind).alias("type"), c.alias("text"))
+    text = _text
     blocks = [
         F.to_json(F.struct(F.lit("header").alias("type"), text("plain_text", F.col("header")).alias("text"))),
         F.to_json(F.struct(F.lit("section").alias("type"),
@@ -306,7 +309,7 @@ def alert_outbox(messages: DataFrame,
     receiver drop the repeat).
     """
     rows = messages.select(F.concat(F.lit("alert_"), F.col("request_id")).alias("alert_id"),
-                           "lead_id", alert_payload(messages).alias("payload"))
+                           "lead_id", alert_payload().alias("payload"))
     if transport is None:
         return rows.select("alert_id", "lead_id", F.lit("mock").alias("mode"),
                            F.lit("ok").alias("status"), "payload")
@@ -352,10 +355,10 @@ def action_results(requests: DataFrame, threshold: int = ALERT_THRESHOLD) -> Dat
     """Per accepted request: each distinct requested action mapped to its status."""
     acts = F.array_distinct(F.coalesce(F.col("action_type"), F.array().cast("array<string>")))
     none = _no_actions(F.coalesce(F.col("action_type"), F.array().cast("array<string>")))
-    status = lambda a: (F.when(a.isin("assign", "update_crm"), F.lit("ok"))
-                        .when(a == "alert", F.when(F.col("score") < threshold, "skipped")
-                              .otherwise("ok"))
-                        .otherwise(F.lit("error")))
+    def status(a: Column) -> Column:
+        return (F.when(a.isin("assign", "update_crm"), F.lit("ok"))
+                .when(a == "alert", F.when(F.col("score") < threshold, "skipped").otherwise("ok"))
+                .otherwise(F.lit("error")))
     results = F.when(none, F.create_map().cast("map<string,string>")).otherwise(
         F.map_from_arrays(acts, F.transform(acts, status)))
     return requests.select("request_id", "received_at", "event", "lead_id",

@@ -60,7 +60,7 @@ def _na(c: Column, default: str = "—") -> Column:
     return F.coalesce(c.cast("string"), F.lit(default))
 
 
-def crm_block(leads: DataFrame) -> Column:
+def crm_block() -> Column:
     """Nine ``  label: value`` lines describing a scoring-input row."""
     rows = [("Lead ID", _na(F.col("lead_id"))), ("Company", _na(F.col("company_name"))),
             ("Industry", _na(F.col("industry"))),
@@ -68,13 +68,12 @@ def crm_block(leads: DataFrame) -> Column:
             ("Contact role", _na(F.col("job_title"))), ("Deal stage", _na(F.col("deal_stage"))),
             ("Last activity", _na(F.date_format("last_activity_date", "yyyy-MM-dd"))),
             ("Lead source", _na(F.col("lead_source"))), ("Notes", _na(F.col("notes"), "None"))]
-    del leads
     return F.concat_ws("\n", *[F.concat(F.lit(f"  {k}: "), v) for k, v in rows])
 
 
 def scoring_prompts(leads: DataFrame, context: DataFrame) -> DataFrame:
     """Each lead's prompt: instructions, the CRM block and its retrieved context."""
-    block = crm_block(leads)
+    block = crm_block()
     joined = leads.join(context, "lead_id", "left")
     return joined.select(
         "lead_id", block.alias("crm_block"), "context",

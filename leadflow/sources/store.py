@@ -9,7 +9,6 @@ version.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +111,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
             .agg(F.max_by(row, rank).alias("_row"))
             .select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
             .select(*df.columns))
-
-
-def local_path_exists(path: str) -> bool:
-    return os.path.exists(path)
