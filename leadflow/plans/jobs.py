@@ -32,20 +32,20 @@ def _current(t: Tables) -> DataFrame:
     return LD.current_leads(t.crm_leads)
 
 
-def _docs(t: Tables) -> DataFrame:
+def documents(t: Tables) -> DataFrame:
     return D.raw_transcripts(t.call_transcripts, D.parse_threads(t.email_threads))
 
 
-def _chunks(t: Tables) -> DataFrame:
+def corpus_chunks(t: Tables) -> DataFrame:
     notes = LD.lead_notes_text(_current(t))
-    return D.transcript_chunks(_docs(t)).unionByName(D.note_chunks(notes))
+    return D.transcript_chunks(documents(t)).unionByName(D.note_chunks(notes))
 
 
-def _index(t: Tables) -> DataFrame:
-    return RT.embed_chunks(_chunks(t))
+def chunk_index(t: Tables) -> DataFrame:
+    return RT.embed_chunks(corpus_chunks(t))
 
 
-def _stored_index(t: Tables) -> DataFrame:
+def stored_index(t: Tables) -> DataFrame:
     """The chunk index written once to this run's table store, then read back.
 
     Searches read the index several times (terms, norms, metadata); reading a
@@ -54,7 +54,7 @@ def _stored_index(t: Tables) -> DataFrame:
     from leadflow.sources.store import TableStore
     from leadflow.streaming.jobs import run_folder
     store = TableStore(t.spark, f"{run_folder(t.spark)}/tables")
-    store.replace(_index(t), "chunk_index")
+    store.replace(chunk_index(t), "chunk_index")
     return store.read("chunk_index")
 
 
@@ -62,7 +62,7 @@ def _scoring_input(t: Tables) -> DataFrame:
     return LD.scoring_input(_current(t), AS_OF)
 
 
-def _requests(t: Tables) -> DataFrame:
+def accepted_webhook_requests(t: Tables) -> DataFrame:
     return A.accepted_requests(A.validate_requests(t.webhook_events, WEBHOOK_SECRET))
 
 
@@ -171,7 +171,7 @@ def table_counts(spark, tables_dir):
 # ---- documents and chunks ----------------------------------------------------
 
 def ingest_transcripts(spark, tables_dir):
-    return _docs(_t(spark, tables_dir))
+    return documents(_t(spark, tables_dir))
 
 
 def transcript_lead_ids(spark, tables_dir):
@@ -191,11 +191,11 @@ def rejected_email_threads(spark, tables_dir):
 
 
 def preview_transcripts(spark, tables_dir):
-    return D.preview_transcripts(_docs(_t(spark, tables_dir)))
+    return D.preview_transcripts(documents(_t(spark, tables_dir)))
 
 
 def chunk_transcripts(spark, tables_dir):
-    return D.transcript_chunks(_docs(_t(spark, tables_dir)))
+    return D.transcript_chunks(documents(_t(spark, tables_dir)))
 
 
 def chunk_lead_notes(spark, tables_dir):
@@ -213,43 +213,43 @@ def build_chunk_index(spark, tables_dir):
 
 def source_counts(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return D.source_counts(_docs(t), _chunks(t))
+    return D.source_counts(documents(t), corpus_chunks(t))
 
 
 # ---- retrieval ---------------------------------------------------------------
 
 def semantic_search(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return RT.semantic_search(_stored_index(t), t.signal_queries, k=5)
+    return RT.semantic_search(stored_index(t), t.signal_queries, k=5)
 
 
 def search_by_lead(spark, tables_dir):
     t = _t(spark, tables_dir)
-    hits = RT.search_by_lead(_stored_index(t), RT.scoring_queries(_scoring_input(t)), k=5)
+    hits = RT.search_by_lead(stored_index(t), RT.scoring_queries(_scoring_input(t)), k=5)
     return hits.select("lead_id", "rank", "chunk_id", "score")
 
 
 def lead_buying_context(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return RT.lead_buying_context(_stored_index(t), _scoring_input(t), k=5)
+    return RT.lead_buying_context(stored_index(t), _scoring_input(t), k=5)
 
 
 def leads_by_signal(spark, tables_dir):
     t = _t(spark, tables_dir)
-    index = _stored_index(t)
+    index = stored_index(t)
     hits = RT.semantic_search(index, t.signal_queries, k=5)
     return RT.leads_by_signal(hits, index, n=10)
 
 
 def scoring_context(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return RT.scoring_context(_stored_index(t), _scoring_input(t), k=5)
+    return RT.scoring_context(stored_index(t), _scoring_input(t), k=5)
 
 
 def analyst_context(spark, tables_dir):
     t = _t(spark, tables_dir)
     ids = t.score_writes.select("lead_id").distinct()
-    return RT.analyst_context(_stored_index(t), ids, k=3)
+    return RT.analyst_context(stored_index(t), ids, k=3)
 
 
 # ---- scoring -----------------------------------------------------------------
@@ -402,48 +402,48 @@ def webhook_rejects(spark, tables_dir):
 
 
 def fan_out_actions(spark, tables_dir):
-    return A.fan_out_actions(_requests(_t(spark, tables_dir)))
+    return A.fan_out_actions(accepted_webhook_requests(_t(spark, tables_dir)))
 
 
 def assign_reps(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return A.assign_reps(_requests(t), t.rep_pools)
+    return A.assign_reps(accepted_webhook_requests(t), t.rep_pools)
 
 
 def crm_stage_events(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return A.crm_events(_requests(t), t.rep_pools)
+    return A.crm_events(accepted_webhook_requests(t), t.rep_pools)
 
 
 def gate_alerts(spark, tables_dir):
-    return A.gate_alerts(_requests(_t(spark, tables_dir)))
+    return A.gate_alerts(accepted_webhook_requests(_t(spark, tables_dir)))
 
 
 def alert_messages(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return A.alert_messages(_requests(t), t.rep_pools).drop("lead_id")
+    return A.alert_messages(accepted_webhook_requests(t), t.rep_pools).drop("lead_id")
 
 
 def alert_outbox(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return A.alert_outbox(A.alert_messages(_requests(t), t.rep_pools))
+    return A.alert_outbox(A.alert_messages(accepted_webhook_requests(t), t.rep_pools))
 
 
 def rep_workload(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return A.rep_workload(A.assign_reps(_requests(t), t.rep_pools))
+    return A.rep_workload(A.assign_reps(accepted_webhook_requests(t), t.rep_pools))
 
 
 def recent_assignments(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return A.recent_assignments(A.assign_reps(_requests(t), t.rep_pools))
+    return A.recent_assignments(A.assign_reps(accepted_webhook_requests(t), t.rep_pools))
 
 
 def recent_crm_events(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return A.recent_crm_events(A.crm_events(_requests(t), t.rep_pools))
+    return A.recent_crm_events(A.crm_events(accepted_webhook_requests(t), t.rep_pools))
 
 
 def webhook_dispatch_batch(spark, tables_dir):
     """Batch form of the webhook stream's result (same rows, one pass)."""
-    return A.action_results(_requests(_t(spark, tables_dir)))
+    return A.action_results(accepted_webhook_requests(_t(spark, tables_dir)))

@@ -35,7 +35,7 @@ def _prompts(t: Tables, index: DataFrame) -> tuple[DataFrame, DataFrame]:
 def scoring_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    _, prompts = _prompts(t, jobs._stored_index(t))
+    _, prompts = _prompts(t, jobs.stored_index(t))
     return prompts
 
 
@@ -43,7 +43,7 @@ def judge_leads(spark: SparkSession, tables_dir: str, factory=None) -> DataFrame
     """One scoring reply per current lead (stand-in judge unless a model is given)."""
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    leads, prompts = _prompts(t, jobs._stored_index(t))
+    leads, prompts = _prompts(t, jobs.stored_index(t))
     return M.judge_leads(prompts, leads, AS_OF, factory)
 
 
@@ -56,13 +56,13 @@ def _analyst_inputs(t: Tables, index: DataFrame) -> DataFrame:
 def summarize_leads(spark: SparkSession, tables_dir: str, factory=None) -> DataFrame:
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    return M.summarize_leads(_analyst_inputs(t, jobs._stored_index(t)), factory)
+    return M.summarize_leads(_analyst_inputs(t, jobs.stored_index(t)), factory)
 
 
 def decide_routes(spark: SparkSession, tables_dir: str, factory=None) -> DataFrame:
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    summaries = M.summarize_leads(_analyst_inputs(t, jobs._stored_index(t)))
+    summaries = M.summarize_leads(_analyst_inputs(t, jobs.stored_index(t)))
     return M.decide_routes(summaries, RO.routing_input(t.score_writes, 0), factory)
 
 
@@ -160,7 +160,7 @@ def custom_action_handlers(spark: SparkSession, tables_dir: str, handlers=None)
     """
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    requests = jobs._requests(t)
+    requests = jobs.accepted_webhook_requests(t)
 
     def alert(reqs: DataFrame) -> DataFrame:
         return reqs.select("request_id", F.when(F.col("score") >= A.ALERT_THRESHOLD, "ok")
@@ -195,7 +195,7 @@ def reindex_changed_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     calls = t.call_transcripts.select("file_name", "modified_at")
     threads = t.email_threads.select("file_name", "modified_at")
     stamps = calls.unionByName(threads).withColumnRenamed("file_name", "filename")
-    docs = jobs._docs(t).join(stamps, "filename")
+    docs = jobs.documents(t).join(stamps, "filename")
     notes = LD.lead_notes_text(LD.current_leads(t.crm_leads))
     cut = stamps.agg(F.percentile_approx("modified_at", 0.5)).scalar()
     reindex_changed(store, docs.where(F.col("modified_at") <= cut), notes, None, True)
