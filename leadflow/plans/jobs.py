@@ -52,7 +52,7 @@ def stored_index(t: Tables) -> DataFrame:
     stored copy chunks and embeds each document once and cuts the lineage.
     """
     from leadflow.sources.store import TableStore
-    from leadflow.streaming.jobs import run_folder
+    from leadflow.session import run_folder
     store = TableStore(t.spark, f"{run_folder(t.spark)}/tables")
     store.replace(chunk_index(t), "chunk_index")
     return store.read("chunk_index")

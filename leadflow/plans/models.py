@@ -23,7 +23,7 @@ from leadflow.plans import jobs
 from leadflow.session import apply_job_conf
 from leadflow.sources.store import TableStore
 from leadflow.sources.tables import Tables
-from leadflow.streaming.jobs import run_folder
+from leadflow.session import run_folder
 
 
 def _prompts(t: Tables, index: DataFrame) -> tuple[DataFrame, DataFrame]:

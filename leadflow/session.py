@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC time, adaptive execution with skew-join
 # splitting, and last-key-wins for duplicate JSON keys (as Python's json does).
@@ -45,3 +48,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     return value or None
+
+
+def run_folder(spark: SparkSession) -> str:
+    """A fresh folder name for one run's state and tables.
+
+    Under the shared ``spark.checkpoint.dir`` when the cluster names one; a
+    local temporary folder only when running in local mode without it.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/leadflow-run-{uuid.uuid4().hex}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="leadflow-run-")
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder for state and tables")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    Cuts the lineage: later steps read the table, also after losing executors.
+    """
+    path = f"{run_folder(df.sparkSession)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,8 +11,6 @@ repeats input.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +21,13 @@ from leadflow.operators import leads as LD
 from leadflow.operators import scoring as SC
 from leadflow.operators.ranking import first_per_key
 from leadflow.schemas import MODEL_REPLIES, WEBHOOK_EVENTS
-from leadflow.session import apply_job_conf, checkpoint_dir
+from leadflow.session import apply_job_conf, run_folder
 from leadflow.sources.store import TableStore, latest_per_key
 from leadflow.sources.tables import read_table
 
 WEBHOOK_SECRET = "test-signing-secret-7c1e"
 
 
-def run_folder(spark: SparkSession) -> str:
-    """A fresh folder for one run's state and tables.
-
-    Under the shared ``spark.checkpoint.dir`` when the cluster names one; a
-    local temporary folder only when running in local mode without it.
-    """
-    base = checkpoint_dir(spark)
-    if base:
-        return f"{base.rstrip('/')}/leadflow-run-{uuid.uuid4().hex}"
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="leadflow-run-")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
-
-
 def _merge_keep(store: TableStore, name: str, batch: DataFrame, key: str,
                 order: list[str], keep: str) -> None:
     """Merge ``batch`` into table ``name`` keeping the first or last row per key."""
