@@ -1,9 +1,9 @@
 """Strict JSON reading on top of the VARIANT type.
 
 ``try_parse_json`` rejects single quotes, NaN, comments and trailing commas,
-but ignores text after the first value. Wrapping the text in brackets and
-requiring exactly one element rejects trailing text too, so a value is
-accepted only if it is one complete JSON document.
+but ignores text after the first value. A text is accepted only if it parses both
+as the one element of an array and as the value of an object's field: text after
+the value, even if it closes one of the two wrappers, breaks the other.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ def strict_json(text: Column) -> Column:
     """The single JSON value in ``text`` as a VARIANT, or null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     # The element is taken inside a lambda so ``items`` is evaluated once.
     return F.get(F.transform(F.array(items),
-                             lambda a: F.when(F.array_size(a) == 1, F.get(a, 0))), 0)
+                             lambda a: F.when((F.array_size(a) == 1) & in_object.isNotNull(),
+                                              F.get(a, 0))), 0)
 
 
 _TYPE_NAMES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string",

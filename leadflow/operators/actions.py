@@ -143,19 +143,18 @@ def _no_actions(actions: Column) -> Column:
 def fan_out_actions(requests: DataFrame) -> DataFrame:
     """One row per requested action (repeats kept); missing and unknown ones marked."""
     acts = F.coalesce(F.col("action_type"), F.array().cast("array<string>"))
-    base = requests.select("request_id", "lead_id", _no_actions(acts).alias("_none"),
-                           F.posexplode_outer(acts).alias("action_i", "action"))
-    skipped = base.where("_none").dropDuplicates(["request_id"]).select(
-        "request_id", "lead_id", F.lit(None).cast("int").alias("action_i"),
-        F.lit(None).cast("string").alias("action"), F.lit("skipped").alias("status"),
-        F.lit("no action_type provided").alias("reason"))
-    known = F.col("action").isin(*KNOWN_ACTIONS)
-    listed = base.where(~F.col("_none")).select(
-        "request_id", "lead_id", F.col("action_i").cast("int"), "action",
-        F.when(known, "dispatch").otherwise("error").alias("status"),
-        F.when(known, F.lit(None)).otherwise(
-            F.concat(F.lit("unknown action type: "), F.col("action"))).alias("reason"))
-    return listed.unionByName(skipped)
+    none = F.array(F.struct(F.lit(None).cast("int").alias("i"), F.lit(None).cast("string").alias("name")))
+    listed = F.transform(acts, lambda a, i: F.struct(i.alias("i"), a.alias("name")))
+    rows = requests.select("request_id", "lead_id", F.explode(
+        F.when(_no_actions(acts), none).otherwise(listed)).alias("_a"))
+    action = F.col("_a.name")
+    return rows.select(
+        "request_id", "lead_id", F.col("_a.i").alias("action_i"), action.alias("action"),
+        F.when(F.col("_a.i").isNull(), "skipped").when(action.isin(*KNOWN_ACTIONS), "dispatch")
+        .otherwise("error").alias("status"),
+        F.when(F.col("_a.i").isNull(), F.lit("no action_type provided"))
+        .when(~F.coalesce(action.isin(*KNOWN_ACTIONS), F.lit(False)),
+              F.concat(F.lit("unknown action type: "), action)).alias("reason"))
 
 
 def _wants(action: str) -> Column:
@@ -197,7 +196,7 @@ def _epoch_id(prefix: str, ts: Column) -> Column:
 
 def assign_reps(requests: DataFrame, pools: DataFrame) -> DataFrame:
     """One rep assignment per request that asks for 'assign'."""
-    rows = requests.where(_wants("assign")).select(
+    rows = where_computed(requests, _wants("assign")).select(
         _epoch_id("asgn_", F.col("received_at")).alias("id"), "lead_id",
         assigned_rep(pool_map(pools)).alias("rep"), "score", "priority", "reason",
         F.col("received_at").alias("assigned_at"), "request_id")
@@ -223,7 +222,7 @@ def crm_events(requests: DataFrame, pools: DataFrame) -> DataFrame:
     """One stage-update event per request that asks for 'update_crm'."""
     stage = crm_stage(F.col("score"))
     first, last = _split_name(F.col("contact"))
-    rows = requests.where(_wants("update_crm")).select(
+    rows = where_computed(requests, _wants("update_crm")).select(
         _epoch_id("crm_", F.col("received_at")).alias("event_id"), "lead_id",
         F.lit("stage_update").alias("event_type"), stage.alias("stage"), "score",
         routed_rep(pool_map(pools)).alias("rep"),
@@ -247,7 +246,7 @@ def crm_events(requests: DataFrame, pools: DataFrame) -> DataFrame:
 
 def gate_alerts(requests: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     below = F.col("score") < threshold
-    return requests.where(_wants("alert")).select(
+    return where_computed(requests, _wants("alert")).select(
         "request_id", "lead_id", "score",
         F.when(below, "skipped").otherwise("sent").alias("status"),
         F.when(below, F.format_string(f"score %d < threshold {threshold}", F.col("score")))
@@ -261,7 +260,7 @@ def _capitalize(c: Column) -> Column:
 def alert_messages(requests: DataFrame, pools: DataFrame,
                    threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Header, four fields, reason and a UTC-minute footer for each alert that is sent."""
-    sent = requests.where(_wants("alert") & (F.col("score") >= threshold))
+    sent = where_computed(requests, _wants("alert") & (F.col("score") >= threshold))
     p = F.coalesce(F.col("priority"), F.lit("low"))
     emoji = (F.when(p == "high", ":fire:").when(p == "medium", ":large_yellow_circle:")
              .otherwise(":white_circle:"))

@@ -143,7 +143,10 @@ def icp_fit_leads(mart: DataFrame) -> DataFrame:
     fit = mart.where("is_icp_fit").select(
         "lead_id", "company_name", "engagement_score", "days_since_last_activity",
         "lead_temperature", "company_tier", "revenue_band")
-    ranked = global_rank(fit, [F.desc("engagement_score"), F.asc("lead_id")])
+    id_range = F.floor(F.log2(F.greatest(F.col("lead_id"), F.lit(0)) + F.lit(1.0)) * 64)
+    ranked = global_rank(fit, [F.desc("engagement_score"), F.asc("lead_id")],
+                         {"_score": F.col("engagement_score"), "_range": id_range},
+                         [F.desc("_score"), F.asc("_range")])
     return ranked.select("rank", *fit.columns)
 
 

@@ -23,10 +23,11 @@ from leadflow.operators.scoring import score_tier
 ModelFactory = Callable[[], Callable[[list[str]], list[str]]]
 
 SCORING_INSTRUCTIONS = (
-    "Score this B2B lead's readiness to buy from 0 to 100 using the CRM record and the "
-    "call and email context below. Weigh buying signals, objections, engagement and fit.\n"
-    "Reply with one JSON object only: {\"score\": <0-100>, \"tier\": \"Hot|Warm|Cold\", "
-    "\"reasoning\": \"<2-3 sentences>\", \"top_signals\": [\"...\"]}")
+    "You help a sales team decide whom to call first. Read what is known about one lead and say how "
+    "likely a purchase is.\n"
+    "Answer with a JSON object and nothing else. Its fields are score (a whole number, 0 for no interest "
+    "and 100 for ready to sign), tier (Hot, Warm or Cold), reasoning (why, in a few words) and top_signals "
+    "(a list of short phrases).")
 
 
 def call_model(prompts: DataFrame, factory: ModelFactory, key: str = "lead_id",
@@ -77,8 +78,8 @@ def scoring_prompts(leads: DataFrame, context: DataFrame) -> DataFrame:
     joined = leads.join(context, "lead_id", "left")
     return joined.select(
         "lead_id", block.alias("crm_block"), "context",
-        F.concat(F.lit(SCORING_INSTRUCTIONS), F.lit("\n\n## Lead CRM data\n"), block,
-                 F.lit("\n\n## Context from calls and emails\n"), F.col("context")).alias("prompt"))
+        F.concat(F.lit(SCORING_INSTRUCTIONS), F.lit("\n\nWhat the sales system holds:\n"), block,
+                 F.lit("\n\nWhat was said and written:\n"), F.col("context")).alias("prompt"))
 
 
 def stand_in_judge(leads: DataFrame, as_of: str) -> DataFrame:

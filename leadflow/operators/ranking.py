@@ -6,22 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], bucket: dict[str, Column],
+                bucket_order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..n by ``order`` (which must end in a unique key).
 
-    Rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row count of all earlier partitions. Only the per-
-    partition counts (one row per partition) are broadcast.
+    ``bucket`` names expressions over a row that cut the order into stretches:
+    sorted by ``bucket_order``, all rows of one bucket come before those of the next.
+    Rows are numbered inside their bucket and shifted by the row count of the
+    buckets before it. A row's bucket depends on the row alone, so both passes
+    agree; the counting pass reads the bucket columns only.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy("_pid").count()
-               .select("_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off")))
-    return (local.join(F.broadcast(offsets), "_pid")
+    keyed = df.withColumns(bucket)
+    before = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (keyed.groupBy(*bucket).count()
+               .select(*bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off")))
+    inside = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
+    return (keyed.withColumn("_local", inside).join(offsets, list(bucket))
             .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_off"))
+            .drop(*bucket, "_local", "_off"))
 
 
 def top_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:

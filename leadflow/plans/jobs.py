@@ -203,11 +203,11 @@ def chunk_lead_notes(spark, tables_dir):
 
 
 def embed_chunks(spark, tables_dir):
-    return _index(_t(spark, tables_dir)).select("id", "embedding")
+    return chunk_index(_t(spark, tables_dir)).select("id", "embedding")
 
 
 def build_chunk_index(spark, tables_dir):
-    return _index(_t(spark, tables_dir)).select("id", "text", "source", "lead_id", "chunk_i",
+    return chunk_index(_t(spark, tables_dir)).select("id", "text", "source", "lead_id", "chunk_i",
                                                  "embedding")
 
 

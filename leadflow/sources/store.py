@@ -1,8 +1,8 @@
 """A folder of versioned Parquet tables with replace and keyed upsert.
 
-Each write goes to a fresh ``v<N>`` folder and is committed by a marker file,
-so readers never see a half-written version and a write never overwrites the
-folder it reads from. Plain Parquet has no MERGE, so an upsert is: newest row
+Each attempt to write goes to a fresh folder ``v<N>-<random>`` and is committed by a
+marker file, so readers never see a half-written version, a write never overwrites
+the folder it reads from, and what an interrupted write left is no hindrance. Plain Parquet has no MERGE, so an upsert is: newest row
 per key in the updates, anti-join of the current version, union, write the next
 version.
 """
@@ -10,11 +10,12 @@ version.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{32}$")
 _COMMIT = "_COMMITTED"
 
 
@@ -34,34 +35,37 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[int]:
+    def _committed(self, name: str) -> dict[int, str]:
+        """The folder of each committed version."""
         fs, path = _fs(self.spark, self._table_dir(name))
         if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            m = _VERSION.match(st.getPath().getName())
-            if m and fs.exists(st.getPath().suffix("/" + _COMMIT)):
-                out.append(int(m.group(1)))
-        return sorted(out)
+            return {}
+        found = {}
+        for name_ in sorted(st.getPath().getName() for st in fs.listStatus(path)):
+            m = _VERSION.match(name_)
+            if m and fs.exists(path.suffix(f"/{name_}/{_COMMIT}")):
+                found[int(m.group(1))] = f"{self._table_dir(name)}/{name_}"
+        return found
+
+    def versions(self, name: str) -> list[int]:
+        return sorted(self._committed(name))
 
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
     def read(self, name: str) -> DataFrame:
-        vs = self.versions(name)
-        if not vs:
+        found = self._committed(name)
+        if not found:
             raise FileNotFoundError(f"table {name} has no committed version")
-        return self.spark.read.parquet(f"{self._table_dir(name)}/v{vs[-1]:06d}")
+        return self.spark.read.parquet(found[max(found)])
 
     def _write(self, df: DataFrame, name: str) -> int:
-        vs = self.versions(name)
-        nxt = (vs[-1] + 1) if vs else 1
-        target = f"{self._table_dir(name)}/v{nxt:06d}"
+        version = max(self.versions(name), default=0) + 1
+        target = f"{self._table_dir(name)}/v{version:06d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(target)
         fs, path = _fs(self.spark, target + "/" + _COMMIT)
         fs.create(path, True).close()
-        return nxt
+        return version
 
     def replace(self, df: DataFrame, name: str) -> int:
         """Write ``df`` as the new version of ``name``; returns rows written."""
@@ -69,8 +73,7 @@ class TableStore:
         return self._count(name, version)
 
     def _count(self, name: str, version: int) -> int:
-        return self.spark.read.parquet(
-            f"{self._table_dir(name)}/v{version:06d}").count()
+        return self.spark.read.parquet(self._committed(name)[version]).count()
 
     def upsert(self, updates: DataFrame, name: str, key: list[str] | str,
                order: list[str] | None = None) -> int:

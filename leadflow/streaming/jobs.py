@@ -39,8 +39,24 @@ def _merge_keep(store: TableStore, name: str, batch: DataFrame, key: str,
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(tables_dir))
+    """A table as a file stream, whether it is one file or a folder of part files."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]"))
+
+
+def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> None:
+    """Replace every table; one that fails leaves the others done and is reported last.
+
+    The error makes the stream repeat the batch, which writes the same rows again.
+    """
+    failed: dict[str, Exception] = {}
+    for name, rows in tables.items():
+        try:
+            store.replace(rows, name)
+        except Exception as error:
+            failed[name] = error
+    if failed:
+        raise RuntimeError(f"not written: {', '.join(failed)}") from next(iter(failed.values()))
 
 
 def start_webhook_dispatch(spark: SparkSession, tables_dir: str, store: TableStore,
@@ -48,8 +64,7 @@ def start_webhook_dispatch(spark: SparkSession, tables_dir: str, store: TableSto
     """Start the webhook stream; returns the StreamingQuery.
 
     Each micro-batch validates its requests, merges them into ``webhook_requests``
-    (earliest delivery per request_id wins), then rebuilds the action tables for
-    the request ids it touched: ``rep_assignments``, ``crm_events``,
+    (earliest delivery per request_id wins), then rebuilds the action tables: ``rep_assignments``, ``crm_events``,
     ``alert_outbox`` and ``webhook_rejects``, plus ``webhook_results``.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -59,12 +74,13 @@ def start_webhook_dispatch(spark: SparkSession, tables_dir: str, store: TableSto
                     ["received_at"], "first")
         current = store.read("webhook_requests")
         accepted = A.accepted_requests(current)
-        store.replace(A.webhook_rejects(current), "webhook_rejects")
-        store.replace(A.action_results(accepted), "webhook_results")
-        store.replace(A.assign_reps(accepted, pools), "rep_assignments")
         crm = A.crm_events(accepted, pools).withColumn("payload", F.to_json("payload"))
-        store.replace(crm, "crm_events")
-        store.replace(A.alert_outbox(A.alert_messages(accepted, pools)), "alert_outbox")
+        _write_all(store, {
+            "webhook_rejects": A.webhook_rejects(current),
+            "webhook_results": A.action_results(accepted),
+            "rep_assignments": A.assign_reps(accepted, pools),
+            "crm_events": crm,
+            "alert_outbox": A.alert_outbox(A.alert_messages(accepted, pools))})
 
     events = _stream(spark, tables_dir, "webhook_events", WEBHOOK_EVENTS)
     return (events.writeStream.foreachBatch(process)
@@ -87,19 +103,15 @@ def start_score_stream(spark: SparkSession, tables_dir: str, store: TableStore,
     """Start the score-reply stream; returns the StreamingQuery.
 
     Each micro-batch keeps each lead's newest score reply (requested_at, then
-    reply_id) among the stored and the arriving ones, and re-scores only the
-    leads whose reply changed; ``lead_scores`` is upserted by lead_id.
+    reply_id) among the stored and the arriving ones, and scores the leads of the
+    batch from it. A batch that is repeated after a failure scores them again, so no
+    reply is lost between the two writes; ``lead_scores`` is upserted by lead_id.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
         arrived = SC.latest_reply_per_lead(batch, "score")
-        before = store.read("score_replies") if store.exists("score_replies") else None
         _merge_keep(store, "score_replies", arrived, "lead_id",
                     ["requested_at", "reply_id"], "last")
-        latest = store.read("score_replies")
-        changed = latest
-        if before is not None:
-            changed = latest.join(before.select("lead_id", "reply_id"),
-                                  ["lead_id", "reply_id"], "left_anti")
+        changed = store.read("score_replies").join(arrived.select("lead_id"), "lead_id", "left_semi")
         scored = SC.score_from_replies(leads, changed, as_of=as_of)
         store.upsert(scored, "lead_scores", "lead_id")
 
@@ -116,9 +128,11 @@ def score_reply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     leads = LD.scoring_input(LD.current_leads(read_table(spark, tables_dir, "crm_leads")), AS_OF)
     q = start_score_stream(spark, tables_dir, store, f"{folder}/checkpoint/scores", leads)
     q.awaitTermination()
-    if not store.exists("lead_scores"):
-        return SC.score_from_replies(leads, SC.latest_reply_per_lead(
-            read_table(spark, tables_dir, "model_replies").limit(0), "score"))
-    return store.read("lead_scores").select(
+    if store.exists("lead_scores"):
+        scores = store.read("lead_scores")
+    else:
+        none = read_table(spark, tables_dir, "model_replies").limit(0)
+        scores = SC.score_from_replies(leads, SC.latest_reply_per_lead(none, "score"))
+    return scores.select(
         "lead_id", "llm_score", "final_score", "score_delta", "tier", "final_tier",
         "reasoning", "rules_fired", "scored_at")

@@ -8,13 +8,16 @@ import hmac
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import chunk_pieces, clean_html, file_lead_id, sanitize
 from leadflow.functions.leads import typed_date, engagement_score
+from leadflow.functions.json import strict_json
 from leadflow.operators import actions as A
 from leadflow.operators import routing as RO
 from leadflow.operators import scoring as SC
+from leadflow.operators.ranking import global_rank
 from leadflow.sources.store import TableStore
 
 
@@ -71,10 +74,11 @@ def test_engagement_null_count_scores_100(spark):
 
 
 REPLIES = [
-    ('{"score": 85, "tier": "Hot", "reasoning": "r", "top_signals": ["a"]}', 85, "Hot", None),
-    ('```json\n{"score": 52, "tier": "Warm", "reasoning": "r"}\n```', 52, "Warm", None),
-    ('{"score": 30}', 30, "Cold", None),
-    ("no braces here", 0, "Cold", "No JSON object found in response"),
+    ('{"top_signals": ["asked for a quote"], "score": 91, "reasoning": "keen", "tier": "Hot"}', 91, "Hot", None),
+    ('```\n{"tier": "Warm", "score": 64}\n```', 64, "Warm", None),
+    ('{"score": 12}', 12, "Cold", None),
+    ("The lead looks fine to me.", 0, "Cold", "No JSON object found in response"),
+    ('{"score": 12}] and more', 12, "Cold", None),
     ('Sure: {"score": "71"} thanks', 71, "Hot", None),
     ('{"score": 140.7, "tier": "hot"}', 100, "Hot", None),
     ('{"score": 5, "tier": "Hot"}', 5, "Hot", None),
@@ -104,13 +108,17 @@ def test_parse_score_reply_signals_and_reasoning(spark):
 
 
 RULE_CASES = [
-    ("Closed Lost", "2024-01-01", "VP Sales", "a@x.example", 72, 40,
-     ["closed_lost", "stale_lead", "very_stale_lead", "executive_sponsor"]),
-    ("Contract Sent", "2026-03-01", "Manager", "a@x.example", 55, 70, ["contract_sent"]),
-    ("Prospecting", "2024-06-01", "CEO", "", 45, 40,
-     ["stale_lead", "very_stale_lead", "no_contact_info", "executive_sponsor"]),
-    ("Closed Won", "2026-03-10", "Engineer", "a@x.example", 80, 100, ["closed_won"]),
-    ("Qualified", "2026-02-01", "Director", "a@x.example", 63, 63, ["executive_sponsor"]),
+    # Silent for 400 days: capped at 20, then 5; the proposal lifts the score to 70.
+    ("Proposal Sent", "2025-03-01", "Buyer", "kim@a.example", 33, 70,
+     ["stale_lead", "very_stale_lead", "contract_sent"]),
+    # Lost last week: only the cap of 10 applies.
+    ("closed lost", "2026-03-29", "Analyst", "lou@b.example", 58, 10, ["closed_lost"]),
+    # Churned, no address, but a chief officer: 0, then at least 40.
+    ("Churned", "2026-04-01", "Chief Data Officer", "", 91, 40,
+     ["disqualified", "no_contact_info", "executive_sponsor"]),
+    # Silent for 181 days exceeds 180; 180 days would not.
+    ("Discovery", "2025-10-08", "Planner", "mo@c.example", 77, 20, ["stale_lead"]),
+    ("Discovery", "2025-10-09", "Planner", "mo@c.example", 77, 77, []),
 ]
 
 
@@ -119,7 +127,7 @@ def test_default_rules(spark):
         [(i, s, d, t, e, "", sc) for i, (s, d, t, e, sc, *_ ) in enumerate(RULE_CASES)],
         "i int, deal_stage string, last_activity_date string, job_title string, email string, "
         "phone string, llm_score int").withColumn("last_activity_date", F.to_date("last_activity_date"))
-    got = {r.i: r for r in SC.apply_rules(df, as_of="2026-03-15 00:00:00").collect()}
+    got = {r.i: r for r in SC.apply_rules(df, as_of="2026-04-07 00:00:00").collect()}
     for i, case in enumerate(RULE_CASES):
         assert got[i].final_score == case[5]
         assert got[i].rules_fired == case[6]
@@ -133,7 +141,7 @@ def test_custom_rule_that_does_not_resolve_is_noted(spark):
              SC.Rule("half", F.lit(True), "cap", 25, "capped")]
     row = SC.apply_rules(df, rules).first()
     assert row.final_score == 25 and row.rules_fired == ["half"]
-    assert row.rule_reasons[0].startswith("Rule 'bad' errored")
+    assert row.rule_reasons[0].startswith("bad was skipped")
 
 
 def test_routes_and_override(spark):
@@ -214,3 +222,46 @@ def test_upsert_is_idempotent(spark, tmp_path):
     store.upsert(again, "t", "k", ["seq"])
     assert sorted(store.read("t").collect()) == once
     assert sorted((r.k, r.v) for r in once) == [("a", 1), ("b", 4), ("c", 5)]
+
+
+def test_strict_json_takes_one_complete_document(spark):
+    texts = ['{"a":1}', ' [1] ', '{"a":1}] junk', '1} junk', '{"a":1} {"b":2}', "{'a':1}", None]
+    got = [r[0] for r in one_col(spark, texts).select(strict_json(F.col("v")).isNotNull()).collect()]
+    assert got == [True, True, False, False, False, False, False]
+
+
+def test_global_rank_is_gapless_over_many_rows(spark):
+    rows = spark.range(1_000_000, numPartitions=8).select(
+        F.pmod(F.xxhash64("id"), F.lit(101)).cast("int").alias("score"), F.col("id").cast("string").alias("key"),
+        F.repeat(F.lit("x"), 40).alias("wide"))
+    order = [F.desc("score"), F.asc("key")]
+    ranked = global_rank(rows, order, {"_s": F.col("score"), "_p": F.substring("key", 1, 3)},
+                         [F.desc("_s"), F.asc("_p")])
+    previous = Window.partitionBy(F.floor((F.col("rank") - 1) / 100_000)).orderBy("rank")
+    wrong = ranked.withColumns({"s": F.lag("score").over(previous), "k": F.lag("key").over(previous)}).where(
+        "s < score or (s = score and k >= key)").count()
+    total, distinct, least, most = ranked.agg(
+        F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert (total, distinct, least, most, wrong) == (1_000_000, 1_000_000, 1, 1_000_000, 0)
+
+
+def test_interrupted_write_does_not_block_the_next(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    good = spark.createDataFrame([(1,)], "v int")
+    bad = good.select(F.raise_error(F.lit("made to fail")).cast("int").alias("v"))
+    store.replace(good, "t")
+    with pytest.raises(Exception):
+        store.replace(bad, "t")
+    assert store.read("t").count() == 1
+    store.replace(good.unionAll(good), "t")
+    assert store.read("t").count() == 2
+
+
+def test_fan_out_marks_missing_and_unknown_actions(spark):
+    df = spark.createDataFrame(
+        [("a", "1", ["alert", "dance"]), ("b", "2", []), ("c", "3", None), ("d", "4", [""])],
+        "request_id string, lead_id string, action_type array<string>")
+    got = sorted(((r.request_id, r.action_i, r.action, r.status, r.reason) for r in A.fan_out_actions(df).collect()), key=str)
+    skipped = (None, None, "skipped", "no action_type provided")
+    assert got == [("a", 0, "alert", "dispatch", None), ("a", 1, "dance", "error", "unknown action type: dance"),
+                   ("b", *skipped), ("c", *skipped), ("d", *skipped)]

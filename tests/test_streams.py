@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, also when restarted on their checkpoint."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadflow.plans import jobs
@@ -35,3 +36,18 @@ def test_score_stream_equals_batch(spark, data_dir):
     cols = ["lead_id", "llm_score", "final_score", "score_delta", "tier", "final_tier",
             "reasoning", F.to_json("rules_fired").alias("r")]
     assert _sorted(streamed, cols) == _sorted(batch, cols)
+
+
+def test_score_stream_survives_a_failure_between_its_writes(spark, data_dir, tmp_path, monkeypatch):
+    """A folder of part files, and a first attempt that dies before any score is stored."""
+    tables = tmp_path / "tables"
+    read_table(spark, data_dir, "model_replies").repartition(2).write.parquet(str(tables / "model_replies.parquet"))
+    leads = S.LD.scoring_input(S.LD.current_leads(read_table(spark, data_dir, "crm_leads")), S.AS_OF)
+    store, ckpt = TableStore(spark, str(tmp_path / "store")), str(tmp_path / "ckpt")
+    with monkeypatch.context() as broken:
+        broken.setattr(TableStore, "upsert", lambda *a, **k: 1 / 0)
+        with pytest.raises(Exception):
+            S.start_score_stream(spark, str(tables), store, ckpt, leads).awaitTermination()
+    S.start_score_stream(spark, str(tables), store, ckpt, leads).awaitTermination()
+    cols = ["lead_id", "llm_score", "final_score", "tier"]
+    assert _sorted(store.read("lead_scores"), cols) == _sorted(jobs.score_leads_batch(spark, data_dir), cols)
