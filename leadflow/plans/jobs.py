@@ -293,6 +293,15 @@ def hot_leads(spark, tables_dir):
     return SC.hot_leads(_t(spark, tables_dir).score_writes, 70)
 
 
+def lead_score_history(spark, tables_dir):
+    return SC.score_history(_t(spark, tables_dir).score_writes)
+
+
+def stale_hot_leads(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return SC.stale_hot_leads(_current(t), t.score_writes)
+
+
 def top_scores(spark, tables_dir):
     return SC.top_scores(_t(spark, tables_dir).score_writes, 50, 0)
 

@@ -174,7 +174,35 @@ SELECT lead_id, lead_name, company_name, engagement_score, lead_temperature, is_
        lead_created_date
 FROM mart WHERE lead_id::VARCHAR IN (SELECT lead_id FROM score_writes)"""
 
+STALE_HOT_LEADS = """
+WITH stored AS (SELECT arg_max(struct_pack(t := tier, f := final_score, s := scored_at), write_seq) AS w, lead_id
+                FROM score_writes GROUP BY lead_id),
+     leads AS (SELECT * FROM crm_leads QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC) = 1)
+SELECT lead_id, name, company, lower(trim(email)) AS email, phone, deal_stage,
+       last_activity_days AS days_inactive, w.f AS final_score, w.s AS scored_at
+FROM leads JOIN stored ON lead_id = CAST(id AS VARCHAR)
+WHERE last_activity_days > 30 AND w.t = 'Hot'
+"""
+
+LEAD_SCORE_HISTORY = """
+WITH scorings AS (
+    SELECT *, from_json(rules_fired, '["VARCHAR"]') AS rules FROM score_writes),
+     pairs AS (
+    SELECT *, lag(write_seq) OVER w AS p_seq, lag(scored_at) OVER w AS prev_scored_at,
+           lag(final_score) OVER w AS prev_final_score, lag(llm_score) OVER w AS p_llm,
+           lag(tier) OVER w AS prev_tier, lag(rules) OVER w AS p_rules
+    FROM scorings WINDOW w AS (PARTITION BY lead_id ORDER BY write_seq))
+SELECT lead_id, write_seq, scored_at, prev_scored_at, prev_final_score, final_score,
+       final_score - prev_final_score AS score_change, llm_score - p_llm AS llm_change, prev_tier, tier,
+       tier IS DISTINCT FROM prev_tier AS tier_changed,
+       list_sort(list_distinct(list_filter(rules, lambda r: NOT list_contains(p_rules, r)))) AS rules_added,
+       list_sort(list_distinct(list_filter(p_rules, lambda r: NOT list_contains(rules, r)))) AS rules_dropped, reasoning
+FROM pairs WHERE p_seq IS NOT NULL
+"""
+
 ORACLE_SQL = {
+    "stale_hot_leads": STALE_HOT_LEADS,
+    "lead_score_history": LEAD_SCORE_HISTORY,
     "build_lead_mart": LEAD_MART,
     "icp_fit_leads": ICP_FIT_LEADS,
     "enrich_leads": ENRICH_LEADS,
