@@ -26,8 +26,8 @@ from leadflow.llm.text import column, unpacked, whole_row
 # How byte-level BPE splits a text before it merges bytes.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters that Unicode versions class or lower-case differently; such texts go to the tokenizer itself.
-UNSURE = regex.compile("[^\\x00-\\x1b\\x20-\\x84\\x86-΢Τ-՗ -⁯₠-ꟊ"
-                       "ꭰ-￿\U0001f000-\U0001faff]")
+UNSURE = regex.compile("[^\\x00-\\x1b\\x20-\\x84\\x86-\u03a2\u03a4-\u0557\u2000-\u206f\u20a0-\ua7ca"
+                       "\uab70-\uffff\U0001f000-\U0001faff]")
 IRREGULAR = regex.compile(r" \s|\s ")
 MAX_CACHED = 700_000
 
