@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 from collections.abc import Callable
+from urllib.request import Request, urlopen
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -299,6 +300,15 @@ def alert_payload() -> Column:
     return F.concat(F.lit('{"blocks": ['), F.concat_ws(", ", *blocks), F.lit("]}"))
 
 
+def post_to(url: str, timeout_s: float = 5.0) -> Callable[[str], bool]:
+    """A transport that posts alerts as JSON to a chat webhook; true if it accepts them."""
+    def post(payload: str) -> bool:
+        request = Request(url, payload.encode(), {"Content-Type": "application/json"})
+        with urlopen(request, timeout=timeout_s) as response:
+            return 200 <= response.status < 300
+    return post
+
+
 def alert_outbox(messages: DataFrame,
                  transport: Callable[[str], bool] | None = None) -> DataFrame:
     """Outbox rows with a stable id per alert; posts them when a transport is given.

@@ -1,7 +1,8 @@
 """One function per job: ``job(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` holds the input tables as ``{name}.parquet``. Every job reads
-only the tables it needs and returns a lazy plan; nothing is collected.
+only the tables it needs. Most return a lazy plan; the retrieval jobs first store a chunk
+index. The jobs of ``table_jobs`` write these results to named tables.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ def documents(t: Tables) -> DataFrame:
     return D.raw_transcripts(t.call_transcripts, D.parse_threads(t.email_threads))
 
 
+def embedded_chunks(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    return RT.embed_chunks(D.transcript_chunks(docs).unionByName(D.note_chunks(notes)))
+
+
 def corpus_chunks(t: Tables) -> DataFrame:
     notes = LD.lead_notes_text(_current(t))
     return D.transcript_chunks(documents(t)).unionByName(D.note_chunks(notes))

@@ -168,36 +168,3 @@ def custom_action_handlers(spark: SparkSession, tables_dir: str, handlers=None)
     registry = handlers or {"assign": _handler_status("ok"),
                             "update_crm": _handler_status("ok"), "alert": alert}
     return A.custom_dispatch(requests, registry)
-
-
-def reindex_changed(store: TableStore, docs: DataFrame, notes: DataFrame, since,
-                    force_rebuild: bool = False) -> int:
-    """Re-chunk documents modified after ``since`` and upsert their chunks.
-
-    Chunks of a document that got shorter keep their old tail (ids past the new
-    last chunk) until a ``force_rebuild`` replaces the whole index.
-    """
-    changed = docs if force_rebuild else docs.where(F.col("modified_at") > since)
-    chunks = D.transcript_chunks(changed).unionByName(D.note_chunks(notes))
-    embedded = RT.embed_chunks(chunks)
-    if force_rebuild or not store.exists("chunk_index"):
-        return store.replace(embedded, "chunk_index")
-    return store.upsert(embedded, "chunk_index", "id")
-
-
-def reindex_changed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the index from documents up to the median modification time, then
-    re-index only the documents changed after it; returns the final index."""
-    apply_job_conf(spark)
-    t = Tables(spark, tables_dir)
-    folder = run_folder(spark)
-    store = TableStore(spark, f"{folder}/tables")
-    calls = t.call_transcripts.select("file_name", "modified_at")
-    threads = t.email_threads.select("file_name", "modified_at")
-    stamps = calls.unionByName(threads).withColumnRenamed("file_name", "filename")
-    docs = jobs.documents(t).join(stamps, "filename")
-    notes = LD.lead_notes_text(LD.current_leads(t.crm_leads))
-    cut = stamps.agg(F.percentile_approx("modified_at", 0.5)).scalar()
-    reindex_changed(store, docs.where(F.col("modified_at") <= cut), notes, None, True)
-    reindex_changed(store, docs, notes.limit(0), cut)
-    return store.read("chunk_index")

@@ -76,16 +76,21 @@ class TableStore:
         return self.spark.read.parquet(self._committed(name)[version]).count()
 
     def upsert(self, updates: DataFrame, name: str, key: list[str] | str,
-               order: list[str] | None = None) -> int:
+               order: list[str] | None = None, keep_newer: bool = False) -> int:
         """Replace rows of ``name`` whose key occurs in ``updates``.
 
         Within ``updates`` the row that sorts last by ``order`` wins for each
-        key. Creates the table if absent. Returns the rows in the new version.
+        key. With ``keep_newer`` a stored row that sorts after it stays. Creates the
+        table if absent. Returns the rows in the new version.
         """
         keys = [key] if isinstance(key, str) else list(key)
         latest = latest_per_key(updates, keys, order) if order else updates
         if self.exists(name):
             current = self.read(name)
+            if keep_newer:
+                updates = current.unionByName(latest, allowMissingColumns=True)
+                version = self._write(latest_per_key(updates, keys, order), name)
+                return self._count(name, version)
             kept = current.join(latest.select(*keys), keys, "left_anti")
             merged = kept.unionByName(latest, allowMissingColumns=True)
         else:

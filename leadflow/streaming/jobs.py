@@ -20,13 +20,12 @@ from leadflow.operators import actions as A
 from leadflow.operators import leads as LD
 from leadflow.operators import scoring as SC
 from leadflow.operators.ranking import first_per_key
+from leadflow.plans.jobs import WEBHOOK_SECRET
 from leadflow.schemas import MODEL_REPLIES, WEBHOOK_EVENTS
 from leadflow.session import apply_job_conf, run_folder
 from leadflow.sources.store import TableStore, latest_per_key
 from leadflow.sources.tables import read_table
 
-WEBHOOK_SECRET = "test-signing-secret-7c1e"
-
 
 def _merge_keep(store: TableStore, name: str, batch: DataFrame, key: str,
                 order: list[str], keep: str) -> None:
