@@ -3,22 +3,21 @@
 A model is any ``list[str] -> list[str]`` callable built by a caller-supplied
 factory. The factory runs once per task inside ``mapInPandas``; prompts go in
 batches, and a failing batch is retried row by row, so one bad row gets an
-error and the others keep their replies. Without a model, deterministic
-stand-ins computed by Spark expressions take the model's place (useful offline
-and in tests; they measure nothing about real model quality).
+error and the others keep their replies. Without a model, stand-ins that answer a
+prompt by simple rules take its place (useful offline and in tests; they measure
+nothing about real model quality).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions import leads as L
 from leadflow.functions.text import sanitize
 from leadflow.operators.routing import base_route, URGENCY_KEYWORDS
-from leadflow.operators.scoring import score_tier
 
 ModelFactory = Callable[[], Callable[[list[str]], list[str]]]
 
@@ -82,27 +81,26 @@ def scoring_prompts(leads: DataFrame, context: DataFrame) -> DataFrame:
                  F.lit("\n\nWhat was said and written:\n"), F.col("context")).alias("prompt"))
 
 
-def stand_in_judge(leads: DataFrame, as_of: str) -> DataFrame:
-    """Deterministic judge: the engagement score as a well-formed score reply."""
-    days = F.datediff(F.to_date(F.lit(as_of).cast("timestamp")), F.col("last_activity_date"))
-    score = L.engagement_score(F.col("num_demo_requests"), F.col("num_emails_opened"),
-                               F.col("num_website_visits"), days)
-    reply = F.to_json(F.struct(
-        score.alias("score"), score_tier(score).alias("tier"),
-        F.concat(F.lit("Engagement-based stand-in score for "), F.coalesce("company_name", F.lit("this lead")),
-                 F.lit(".")).alias("reasoning"),
-        F.array_compact(F.array(
-            F.when(F.col("has_budget"), F.lit("budget confirmed")),
-            F.when(F.col("in_buying_stage"), F.lit("in buying stage")))).alias("top_signals")))
-    return leads.select("lead_id", reply.alias("reply"), F.lit(None).cast("string").alias("error"))
+BUYING_WORDS = ["approved", "budget", "contract", "demo", "pilot", "pricing", "proposal", "timeline"]
+DOUBT_WORDS = ["competitor", "freeze", "no budget", "not interested", "postponed", "unsubscribe"]
 
 
-def judge_leads(prompts: DataFrame, leads: DataFrame, as_of: str,
-                factory: ModelFactory | None = None) -> DataFrame:
+def stand_in_judge() -> Callable[[list[str]], list[str]]:
+    """Scores a lead by the buying and doubting words in what its prompt says about it."""
+    def judge(prompt: str) -> str:
+        known = prompt.removeprefix(SCORING_INSTRUCTIONS).lower()
+        signals = [w for w in BUYING_WORDS if w in known]
+        doubts = [w for w in DOUBT_WORDS if w in known]
+        score = max(0, min(100, 30 + 10 * len(signals) - 15 * len(doubts)))
+        tier = "Hot" if score >= 70 else "Warm" if score >= 40 else "Cold"
+        reasoning = f"{len(signals)} buying and {len(doubts)} doubting words (stand-in judge)"
+        return json.dumps({"score": score, "tier": tier, "reasoning": reasoning, "top_signals": signals})
+    return lambda prompts: [judge(p) for p in prompts]
+
+
+def judge_leads(prompts: DataFrame, factory: ModelFactory | None = None) -> DataFrame:
     """One reply (or error) per lead from the scoring model."""
-    if factory is None:
-        return stand_in_judge(leads, as_of)
-    return call_model(prompts, factory)
+    return call_model(prompts, factory or stand_in_judge)
 
 
 def analyst_prompts(inputs: DataFrame, context: DataFrame) -> DataFrame:
@@ -117,40 +115,41 @@ def analyst_prompts(inputs: DataFrame, context: DataFrame) -> DataFrame:
     return joined.select("lead_id", "score", "rep_notes", "context", prompt.alias("prompt"))
 
 
+def stand_in_analyst() -> Callable[[list[str]], list[str]]:
+    """Answers with the notes in a prompt and the first text of its context."""
+    def summarize(prompt: str) -> str:
+        notes, _, context = prompt.partition("\nNotes: ")[2].partition("\nContext:\n")
+        return f"{notes} {context.partition('\n---\n')[0]}"
+    return lambda prompts: [summarize(p) for p in prompts]
+
+
 def summarize_leads(prompts: DataFrame, factory: ModelFactory | None = None) -> DataFrame:
-    """A short summary per lead. The stand-in takes the sanitised notes and the
-    first context chunk."""
-    if factory is not None:
-        out = call_model(prompts, factory)
-        return out.select("lead_id", F.col("reply").alias("summary"), "error")
-    first_chunk = F.substring_index(F.coalesce("context", F.lit("")), "\n---\n", 1)
-    summary = F.concat_ws(" ", sanitize(F.col("rep_notes"), drop_backslash=True),
-                          first_chunk)
-    return prompts.select("lead_id", F.trim(summary).alias("summary"),
-                          F.lit(None).cast("string").alias("error"))
+    """A short summary per lead."""
+    return call_model(prompts, factory or stand_in_analyst).withColumnRenamed("reply", "summary")
+
+
+def stand_in_strategist() -> Callable[[list[str]], list[str]]:
+    """Takes the urgent route if the summary has an urgent word, else the one for the score."""
+    def decide(prompt: str) -> str:
+        facts, _, summary = prompt.partition("\nSummary: ")
+        lead, by_score, urgent = (json.loads(line.partition(": ")[2]) for line in facts.split("\n")[-3:])
+        is_urgent = any(word in summary.lower() for word in URGENCY_KEYWORDS)
+        reason = f"{'Urgent words in the summary' if is_urgent else 'Routed by score'}; score {lead.get('score')}"
+        return json.dumps(lead | (urgent if is_urgent else by_score) | {"reason": reason})
+    return lambda prompts: [decide(p) for p in prompts]
 
 
 def decide_routes(summaries: DataFrame, inputs: DataFrame,
                   factory: ModelFactory | None = None) -> DataFrame:
-    """A routing reply per lead. The stand-in applies the score route and the
-    urgency override to the summary and emits the decision JSON."""
+    """A routing reply per lead, from its summary and the route that its score suggests."""
     joined = summaries.join(inputs.select("lead_id", "company_name", "score"), "lead_id")
-    text = F.lower(sanitize(F.col("summary"), drop_backslash=True))
-    urgent = F.exists(F.array(*[F.lit(k) for k in URGENCY_KEYWORDS]), lambda k: text.contains(k))
-    route = F.when(urgent, base_route(F.lit(100))).otherwise(base_route(F.col("score")))
-    if factory is not None:
-        prompt = F.concat(
-            F.lit("Choose priority (high|medium|low), urgency (immediate|within_48h|nurture), "
-                  "rep_tier (senior_rep|mid_rep|sdr) and a reason for this lead. Reply as JSON "
-                  "with lead_id, company_name, score, priority, urgency, rep_tier, reason.\n"),
-            F.lit("Base route: "), F.to_json(route), F.lit("\nSummary: "), F.col("summary"))
-        out = call_model(joined.select("lead_id", prompt.alias("prompt")), factory)
-        return out.select("lead_id", F.col("reply").alias("reply_text"), "error")
-    reason = F.when(urgent, F.lit("Urgency signals in summary; score ")).otherwise(
-        F.lit("Routed by score ")).cast("string")
-    decision = F.to_json(F.struct(
-        "lead_id", "company_name", "score", route["priority"].alias("priority"),
-        route["urgency"].alias("urgency"), route["rep_tier"].alias("rep_tier"),
-        F.concat(reason, F.col("score").cast("string")).alias("reason")))
-    return joined.select("lead_id", decision.alias("reply_text"),
-                         F.lit(None).cast("string").alias("error"))
+    prompt = F.concat(
+        F.lit("Choose priority (high|medium|low), urgency (immediate|within_48h|nurture), "
+              "rep_tier (senior_rep|mid_rep|sdr) and a reason for this lead. Reply as JSON "
+              "with lead_id, company_name, score, priority, urgency, rep_tier, reason.\n"),
+        F.lit("Lead: "), F.to_json(F.struct("lead_id", "company_name", "score")),
+        F.lit("\nRoute by score: "), F.to_json(base_route(F.col("score"))),
+        F.lit("\nRoute if urgent: "), F.to_json(base_route(F.lit(100))),
+        F.lit("\nSummary: "), F.coalesce("summary", F.lit("")))
+    out = call_model(joined.select("lead_id", prompt.alias("prompt")), factory or stand_in_strategist)
+    return out.withColumnRenamed("reply", "reply_text")

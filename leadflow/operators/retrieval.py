@@ -9,11 +9,8 @@ kept), ``q . c = sum(c[b] for b in qb)`` and ``|q|^2`` counts bucket collisions
 among its own tokens. So scoring a chunk against a query costs one array lookup
 per query token.
 
-* Corpus-wide search joins query buckets to the chunks' non-zero buckets (an
-  inverted index join on bucket), so only chunks sharing a word bucket with a
-  query are touched, and sums per (query, chunk). Chunks sharing nothing score
-  0; the smallest chunk ids are added as zero-score candidates so a query with
-  fewer than k overlapping chunks is still filled in id order.
+* Corpus-wide search scores every chunk where it is read, against a block of queries
+  that each task holds. Only the best k of each task and query are shuffled.
 * Per-lead search is an equi-join on ``lead_id`` that pairs each chunk with its
   own lead's single query.
 """
@@ -21,6 +18,7 @@ per query token.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +33,6 @@ DIM = 384
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 BUYING_INTENT_QUERY = "lead context signals buying intent objections sentiment"
 NO_SCORING_CONTEXT = "  No transcript or context available for this lead."
-MAX_BROADCAST_QUERIES = 100_000
 
 
 def token_buckets(text: Column, dim: int = DIM) -> Column:
@@ -117,59 +114,35 @@ def hit_order() -> list[Column]:
     return [F.desc("score"), F.asc("chunk_id")]
 
 
-def semantic_search(index: DataFrame, queries: DataFrame, k: int = 5,
-                    dim: int = DIM, salt: int = 64) -> DataFrame:
+def semantic_search(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = DIM,
+                    queries_per_pass: int = 1_000) -> DataFrame:
     """The ``k`` chunks closest to each query over the whole index.
 
     ``queries`` has ``query_id`` and ``query_text``. Returns query_id, rank,
-    chunk_id, lead_id, source, score.
+    chunk_id, lead_id, source, score. Each pass over the index answers a block of
+    queries.
     """
-    qb = token_buckets(F.col("query_text"), dim)
-    q = queries.select("query_id", qb.alias("qb")).select(
-        "query_id", query_norm(F.col("qb")).alias("qnorm"),
-        F.explode_outer("qb").alias("b"))
-    q_terms = q.where(F.col("b").isNotNull()).select("query_id", "b")
-    q_norms = q.groupBy("query_id").agg(F.max("qnorm").alias("qnorm"))
-
-    emb = F.col("embedding")
-    entries = F.filter(F.transform(emb, lambda v, i: F.struct(i.alias("b"), v.alias("c"))),
-                       lambda e: e["c"] > 0)
-    # Norms and sparse entries are computed per chunk before exploding; an
-    # expression listed beside a generator would be evaluated per output row.
-    c_sparse = index.select(F.col("id").alias("chunk_id"), vector_norm(emb).alias("cnorm"),
-                            entries.alias("entries"))
-    c_terms = c_sparse.select("chunk_id", "cnorm", F.explode("entries").alias("t")) \
-        .select("chunk_id", "cnorm", F.col("t.b").alias("b"), F.col("t.c").alias("c"))
-
-    n_queries = queries.limit(MAX_BROADCAST_QUERIES + 1).count()
-    if n_queries <= MAX_BROADCAST_QUERIES:
-        matched = c_terms.join(F.broadcast(q_terms), "b")
-    else:
-        # Bucket ids are few and hot: spread each bucket over ``salt`` tasks.
-        salted_c = c_terms.withColumn("_s", F.pmod(F.hash("chunk_id"), F.lit(salt)))
-        salted_q = q_terms.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        matched = salted_c.join(salted_q, ["b", "_s"]).drop("_s")
-    overlap = matched.select("query_id", "chunk_id", "cnorm", F.col("c").cast("double").alias("p"))
-
-    # Zero-score fillers: the 2k smallest chunk ids, offered to every query.
-    smallest = (index.select(F.col("id").alias("chunk_id")).orderBy("chunk_id").limit(2 * k)
-                .agg(F.collect_list("chunk_id").alias("ids")))
-    fill = (q_norms.select("query_id")
-            .withColumn("chunk_id", F.explode(smallest.scalar()))
-            .select("query_id", "chunk_id", F.lit(None).cast("double").alias("cnorm"),
-                    F.lit(0.0).alias("p")))
-
-    dots = (overlap.unionByName(fill).groupBy("query_id", "chunk_id")
-            .agg(F.sum("p").alias("dot"), F.max("cnorm").alias("cnorm")))
-    scored = (dots.join(F.broadcast(q_norms) if n_queries <= MAX_BROADCAST_QUERIES else q_norms,
-                        "query_id")
-              .select("query_id", "chunk_id",
-                      cosine(F.col("dot"), F.col("qnorm"), F.col("cnorm")).alias("score")))
-    hits = top_k_per_key(scored, ["query_id"], hit_order(), k)
-    meta = index.select(F.col("id").alias("chunk_id"), "lead_id", "source")
-    return (hits.join(meta, "chunk_id")
-            .select("query_id", F.col("rank").cast("int"), "chunk_id", "lead_id", "source",
-                    "score"))
+    asked = queries.select("query_id", token_buckets(F.col("query_text"), dim).alias("qb")) \
+        .withColumn("qnorm", query_norm(F.col("qb")))
+    passes = 1 + queries.count() // queries_per_pass
+
+    def search(number: int) -> DataFrame:
+        block = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == number).agg(
+            F.collect_list(F.struct("query_id", "qb", "qnorm"))).scalar()
+
+        def scores(cnorm: Column) -> Column:
+            return F.transform("asked", lambda q: F.struct(
+                q["query_id"].alias("query_id"),
+                cosine(dot_with_buckets(F.col("embedding"), q["qb"]), q["qnorm"], cnorm).alias("score")))
+
+        chunks = index.select(F.col("id").alias("chunk_id"), "lead_id", "source", "embedding", block.alias("asked"))
+        scored = chunks.select("chunk_id", "lead_id", "source",
+                               F.explode(let(vector_norm(F.col("embedding")), scores)).alias("hit"))
+        return top_k_per_key(scored.select("hit.query_id", "chunk_id", "lead_id", "source", "hit.score"),
+                             ["query_id"], hit_order(), k)
+
+    return reduce(DataFrame.unionByName, map(search, range(passes))).select(
+        "query_id", F.col("rank").cast("int"), "chunk_id", "lead_id", "source", "score")
 
 
 def search_by_lead(index: DataFrame, queries: DataFrame, k: int = 5,

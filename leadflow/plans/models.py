@@ -43,8 +43,8 @@ def judge_leads(spark: SparkSession, tables_dir: str, factory=None) -> DataFrame
     """One scoring reply per current lead (stand-in judge unless a model is given)."""
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
-    leads, prompts = _prompts(t, jobs.stored_index(t))
-    return M.judge_leads(prompts, leads, AS_OF, factory)
+    _, prompts = _prompts(t, jobs.stored_index(t))
+    return M.judge_leads(prompts, factory)
 
 
 def _analyst_inputs(t: Tables, index: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, store: TableStore,
 
     leads = LD.scoring_input(raw, as_of)
     prompts = M.scoring_prompts(leads, RT.scoring_context(index, leads, k=5))
-    replies = M.judge_leads(prompts, leads, as_of, judge).select(
+    replies = M.judge_leads(prompts, judge).select(
         "lead_id", F.col("reply").alias("reply_text"), "error")
     store.replace(replies, "score_replies")
     scored = SC.score_from_replies(leads, store.read("score_replies"), as_of=as_of)
