@@ -246,12 +246,13 @@ def crm_events(requests: DataFrame, pools: DataFrame) -> DataFrame:
 # ---- alerts ------------------------------------------------------------------
 
 def gate_alerts(requests: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Whether each requested alert is sent or skipped for its low score."""
     below = F.col("score") < threshold
     return where_computed(requests, _wants("alert")).select(
         "request_id", "lead_id", "score",
         F.when(below, "skipped").otherwise("sent").alias("status"),
         F.when(below, F.format_string(f"score %d < threshold {threshold}", F.col("score")))
-        .alias("reason"))
+        .alias("reason"), "received_at")
 
 
 def _capitalize(c: Column) -> Column:

@@ -49,6 +49,11 @@ def _header(msg: Column, name: str) -> Column:
     return F.coalesce(last["value"], F.lit("unknown"))
 
 
+def _thread_lead() -> Column:
+    return F.coalesce(F.try_variant_get(F.col("doc"), "$._crm_enrichment.lead_id", "bigint"),
+                      F.lit(0).cast("bigint"))
+
+
 def _body(msg: Column) -> Column:
     return F.try_variant_get(msg, "$.payload.body.data", "string")
 
@@ -67,10 +72,30 @@ def flatten_threads(parsed: DataFrame) -> DataFrame:
         return F.concat(F.lit("["), _header(m, "Date"), F.lit("] FROM: "), _header(m, "From"),
                         F.lit("\n"), clean_html(_body(m)))
     text = F.array_join(F.transform(_messages(F.col("doc")), render), MESSAGE_SEPARATOR)
-    lead = F.coalesce(F.try_variant_get(F.col("doc"), "$._crm_enrichment.lead_id", "bigint"),
-                      F.lit(0).cast("bigint"))
     return (where_computed(parsed, F.col("reason").isNull())
-            .select("file_name", lead.alias("lead_id"), text.alias("text")))
+            .select("file_name", _thread_lead().alias("lead_id"), text.alias("text")))
+
+
+def thread_messages(parsed: DataFrame) -> DataFrame:
+    """Lead, position, sender and time of each message; the file's own time if it has none."""
+    message = F.col("msg")
+    stamp = ustrip(F.try_variant_get(message, "$.internalDate", "string"))
+    millis = F.when(stamp.rlike(r"^[+-]?[0-9]{1,14}$"), stamp.try_cast("bigint"))
+    return (where_computed(parsed, F.col("reason").isNull())
+            .select("file_name", "modified_at", _thread_lead().alias("lead_id"),
+                    F.posexplode(_messages(F.col("doc"))).alias("msg_i", "msg"))
+            .select("file_name", "lead_id", "msg_i", _header(message, "From").alias("sender"),
+                    F.coalesce(F.timestamp_millis(millis), "modified_at").alias("sent_at")))
+
+
+def loaded_files(calls: DataFrame, parsed_threads: DataFrame | None = None) -> DataFrame:
+    """Lead and time of each call file that :func:`raw_transcripts` loads, and of each thread if given."""
+    files = calls.where(F.col("file_name").endswith(".txt")).select(
+        "file_name", file_lead_id(F.col("file_name")).cast("bigint").alias("lead_id"), "modified_at")
+    if parsed_threads is None:
+        return files
+    return files.unionByName(where_computed(parsed_threads, F.col("reason").isNull()).select(
+        "file_name", _thread_lead().alias("lead_id"), "modified_at"))
 
 
 def raw_transcripts(calls: DataFrame, parsed_threads: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def global_rank(df: DataFrame, order: list[Column], bucket: dict[str, Column],
-                bucket_order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Number all rows 1..n by ``order`` (which must end in a unique key).
+                bucket_order: list[Column], rank_col: str = "rank", keys: list[str] | None = None) -> DataFrame:
+    """Number all rows 1..n by ``order`` (which must end in a unique key), or those of each of ``keys``.
 
     ``bucket`` names expressions over a row that cut the order into stretches:
     sorted by ``bucket_order``, all rows of one bucket come before those of the next.
@@ -16,12 +16,13 @@ def global_rank(df: DataFrame, order: list[Column], bucket: dict[str, Column],
     buckets before it. A row's bucket depends on the row alone, so both passes
     agree; the counting pass reads the bucket columns only.
     """
-    keyed = df.withColumns(bucket)
-    before = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (keyed.groupBy(*bucket).count()
-               .select(*bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off")))
-    inside = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
-    return (keyed.withColumn("_local", inside).join(offsets, list(bucket))
+    keyed, keys = df.withColumns(bucket), keys or []
+    parts = [*keys, *bucket]
+    before = Window.partitionBy(*keys).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (keyed.groupBy(*parts).count()
+               .select(*parts, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off")))
+    inside = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+    return (keyed.withColumn("_local", inside).join(offsets, parts)
             .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("int"))
             .drop(*bucket, "_local", "_off"))
 

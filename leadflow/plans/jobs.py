@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from leadflow import AS_OF
 from leadflow.operators import actions as A
 from leadflow.operators import documents as D
+from leadflow.operators import history as H
 from leadflow.operators import leads as LD
+from leadflow.operators import outcomes as O
 from leadflow.operators import reports as RP
 from leadflow.operators import retrieval as RT
 from leadflow.operators import routing as RO
 from leadflow.operators import scoring as SC
-from leadflow.session import apply_job_conf
+from leadflow.session import apply_job_conf, stored
 from leadflow.sources.tables import Tables
 
 WEBHOOK_SECRET = "test-signing-secret-7c1e"
@@ -154,6 +156,20 @@ def sanitize_summaries(spark, tables_dir):
     return LD.sanitize_summaries(_current(_t(spark, tables_dir)))
 
 
+def duplicate_leads(spark, tables_dir):
+    return H.duplicate_leads(_current(_t(spark, tables_dir)))
+
+
+def leads_to_rescore(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return H.leads_to_rescore(t.crm_leads, t.model_replies, t.call_transcripts, D.parse_threads(t.email_threads))
+
+
+def score_outcomes(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return O.score_outcomes(t.crm_leads, t.model_replies)
+
+
 def table_counts(spark, tables_dir):
     t = _t(spark, tables_dir)
     parsed = D.parse_threads(t.email_threads)
@@ -430,7 +446,7 @@ def crm_stage_events(spark, tables_dir):
 
 
 def gate_alerts(spark, tables_dir):
-    return A.gate_alerts(accepted_webhook_requests(_t(spark, tables_dir)))
+    return A.gate_alerts(accepted_webhook_requests(_t(spark, tables_dir))).drop("received_at")
 
 
 def alert_messages(spark, tables_dir):
@@ -458,6 +474,23 @@ def recent_crm_events(spark, tables_dir):
     return A.recent_crm_events(A.crm_events(accepted_webhook_requests(t), t.rep_pools))
 
 
+def _handled_requests(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Accepted requests, stored so that each is validated once, with their assignments and CRM events."""
+    requests = stored(accepted_webhook_requests(t))
+    return requests, A.assign_reps(requests, t.rep_pools), A.crm_events(requests, t.rep_pools)
+
+
+def rep_response_sla(spark, tables_dir):
+    _, assignments, events = _handled_requests(_t(spark, tables_dir))
+    return O.rep_response_sla(assignments, events)
+
+
+def lead_timeline(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return H.lead_timeline(t.call_transcripts, D.parse_threads(t.email_threads), t.score_writes,
+                           *_handled_requests(t))
+
+
 def webhook_dispatch_batch(spark, tables_dir):
     """Batch form of the webhook stream's result (same rows, one pass)."""
     return A.action_results(accepted_webhook_requests(_t(spark, tables_dir)))

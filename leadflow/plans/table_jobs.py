@@ -8,6 +8,7 @@ written are reported in the log.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from leadflow import AS_OF
 from leadflow.operators import actions as A
+from leadflow.operators import history as H
 from leadflow.operators import leads as LD
+from leadflow.operators import outcomes as O
 from leadflow.operators import routing as RO
 from leadflow.plans import jobs
 from leadflow.session import apply_job_conf, run_folder, stored
@@ -76,6 +79,54 @@ def build_scoring_input(spark: SparkSession, tables_dir: str, store: TableStore
     return _replace(_store(spark, store), jobs.build_scoring_input(spark, tables_dir), "scoring_input")
 
 
+def add_lead_exports(store: TableStore, exports: DataFrame) -> DataFrame:
+    """Brings ``lead_history`` up to date with further exports, in whatever order they arrive.
+
+    Keeps all exports in ``lead_exports``, as a late one can split a version, and builds the
+    versions of the leads concerned anew.
+    """
+    exports = stored(exports.dropDuplicates(["id", "exported_at"]))
+    store.upsert(exports, "lead_exports", ["id", "exported_at"])
+    concerned = store.read("lead_exports").join(exports.select("id").distinct(), "id", "left_semi")
+    versions = stored(H.lead_versions(concerned.select(*exports.columns)))
+    LOG.info("lead_history: %d rows in the table", store.upsert(versions, "lead_history", "id"))
+    return store.read("lead_history")
+
+
+def build_lead_history(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Adds all exports to ``lead_history``."""
+    apply_job_conf(spark)
+    return add_lead_exports(_store(spark, store), Tables(spark, tables_dir).crm_leads)
+
+
+def train_win_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replaces ``win_probabilities``: each mart lead's chance to end as a won deal.
+
+    Stores the fitted model in a fresh folder, which the table ``win_models`` names, and its
+    quality on held-out leads in ``win_model_quality``. If all closed deals ended alike, that end is
+    certain for every lead; without closed deals the chance is null.
+    """
+    apply_job_conf(spark)
+    store = _store(spark, store)
+    current = stored(LD.current_leads(Tables(spark, tables_dir).crm_leads))
+    outcome = O.deal_outcome(F.col("deal_stage"))
+    ends = current.select(F.col("id").alias("lead_id"), F.when(outcome != "open", outcome == "won").alias("won"))
+    mart = LD.lead_mart(LD.enrich_leads(LD.stage_leads(current)))
+    features = stored(O.win_features(mart.join(ends, "lead_id")))
+    found = [r.won for r in features.where("won is not null").select("won").distinct().collect()]  # two at most
+    if len(found) < 2:
+        chance = F.lit(float(found[0]) if found else None).cast("double")
+        return _replace(store, features.select("lead_id", "won", chance.alias("win_probability")), "win_probabilities")
+    quality = O.win_model_quality(features)
+    if quality is not None:
+        LOG.info("win model on held-out leads: %s", _replace(store, quality, "win_model_quality").first())
+    model, path = O.fit_win_model(features), f"{store.root}/models/win-{uuid.uuid4().hex}"
+    model.save(path)
+    _replace(store, spark.range(1).select(F.lit(path).alias("path")), "win_models")
+    return _replace(store, O.win_probability(model, features).select("lead_id", "won", "win_probability"),
+                    "win_probabilities")
+
+
 def build_chunk_index(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
                       rebuild: bool = False) -> DataFrame:
     """Upserts ``chunk_index`` by chunk id, or replaces it on ``rebuild``. No chunks, no write."""
