@@ -6,7 +6,7 @@ shuffle is the latest-export-per-lead aggregation in ``current_leads``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow import AS_OF
@@ -66,13 +66,18 @@ MART_COLUMNS = [
     "in_buying_stage", "is_icp_fit", "lead_created_date", "updated_at"]
 
 
-def lead_mart(enriched: DataFrame) -> DataFrame:
-    """Live leads only: drops leads with no engagement, no demos and over 180 days
-    (or unknown days) since their last activity."""
+def is_live() -> Column:
+    """False for leads with no engagement, no demos and over 180 days (or unknown days)
+    since their last activity."""
     d = F.col("days_since_last_activity")
     dead = ((F.col("engagement_score") == 0) & (F.col("demo_requests") == 0)
             & F.coalesce(d > 180, F.lit(True)))
-    return enriched.where(~F.coalesce(dead, F.lit(False))).select(*MART_COLUMNS)
+    return ~F.coalesce(dead, F.lit(False))
+
+
+def lead_mart(enriched: DataFrame) -> DataFrame:
+    """Live leads only."""
+    return enriched.where(is_live()).select(*MART_COLUMNS)
 
 
 def build_mart(crm: DataFrame, as_of: str = AS_OF) -> DataFrame:

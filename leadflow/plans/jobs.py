@@ -171,22 +171,20 @@ def score_outcomes(spark, tables_dir):
 
 
 def table_counts(spark, tables_dir):
+    """Rows of each table that the ingest jobs write, with one pass over leads and one over files."""
     t = _t(spark, tables_dir)
-    parsed = D.parse_threads(t.email_threads)
-    current = _current(t)
-    parts = [
-        ("raw_leads", current),
-        ("raw_transcripts", D.raw_transcripts(t.call_transcripts, parsed)),
-        ("rejected_threads", D.rejected_threads(parsed)),
-        ("lead_mart", LD.lead_mart(LD.enrich_leads(LD.stage_leads(current, AS_OF)))),
-        ("scoring_input", LD.scoring_input(current, AS_OF)),
-    ]
-    out = None
-    for name, df in parts:
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+    staged = LD.enrich_leads(LD.stage_leads(_current(t), AS_OF))
+    leads = staged.agg(F.count("*").alias("all"), F.count_if(LD.is_live()).alias("live"))
+    threads = D.parse_threads(t.email_threads).select(F.col("reason").isNull().alias("loaded"))
+    files = threads.unionAll(D.loaded_files(t.call_transcripts).select(F.lit(True))).agg(
+        F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected"))
+
+    def listed(counts: DataFrame, names: dict[str, str]) -> DataFrame:
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.col(c).alias("rows")) for name, c in names.items()])))
+
+    return listed(leads, {"raw_leads": "all", "lead_mart": "live", "scoring_input": "all"}).unionByName(
+        listed(files, {"raw_transcripts": "loaded", "rejected_threads": "rejected"}))
 
 
 # ---- documents and chunks ----------------------------------------------------

@@ -26,8 +26,7 @@ def read_leads_csv(spark: SparkSession, path: str, schema=CRM_LEADS,
 
 def read_text_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """One row per file: ``file_name``, ``content`` (unchanged), ``modified_at``."""
-    df = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-          .text(folder))
+    df = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("content"),
