@@ -252,7 +252,12 @@ def gate_alerts(requests: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFr
         "request_id", "lead_id", "score",
         F.when(below, "skipped").otherwise("sent").alias("status"),
         F.when(below, F.format_string(f"score %d < threshold {threshold}", F.col("score")))
-        .alias("reason"), "received_at")
+        .alias("reason"))
+
+
+def sent_alerts(requests: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """The requests whose alert :func:`gate_alerts` lets through."""
+    return where_computed(requests, _wants("alert") & (F.col("score") >= threshold))
 
 
 def _capitalize(c: Column) -> Column:
@@ -262,7 +267,7 @@ def _capitalize(c: Column) -> Column:
 def alert_messages(requests: DataFrame, pools: DataFrame,
                    threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Header, four fields, reason and a UTC-minute footer for each alert that is sent."""
-    sent = where_computed(requests, _wants("alert") & (F.col("score") >= threshold))
+    sent = sent_alerts(requests, threshold)
     p = F.coalesce(F.col("priority"), F.lit("low"))
     emoji = (F.when(p == "high", ":fire:").when(p == "medium", ":large_yellow_circle:")
              .otherwise(":white_circle:"))

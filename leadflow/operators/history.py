@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import collapse_ws, ustrip
-from leadflow.operators.actions import gate_alerts
+from leadflow.operators.actions import sent_alerts
 from leadflow.operators.components import connected_components
 from leadflow.operators.documents import loaded_files, thread_messages
 from leadflow.operators.ranking import global_rank
@@ -79,14 +79,13 @@ def lead_timeline(calls: DataFrame, parsed_threads: DataFrame, writes: DataFrame
                          F.lit(kind).alias("kind"), ref.cast("string").alias("ref"),
                          (F.lit(None) if detail is None else detail).cast("string").alias("detail"))
 
-    sent = gate_alerts(requests).where("status = 'sent'")
     messages = thread_messages(parsed_threads).where("lead_id != 0")
     rows = (events(loaded_files(calls).where("lead_id != 0"), "call", F.col("file_name"), "modified_at")
             .unionAll(events(messages, "email", F.concat("file_name", F.lit("#"), "msg_i"), "sent_at", F.col("sender")))
             .unionAll(events(writes, "score", F.col("write_seq"), "scored_at", F.col("final_score")))
             .unionAll(events(assignments, "assignment", F.col("id"), "assigned_at", F.col("rep")))
             .unionAll(events(crm_events, "crm_update", F.col("event_id"), "created_at", F.col("stage")))
-            .unionAll(events(sent, "alert", F.col("request_id"), "received_at")))
+            .unionAll(events(sent_alerts(requests), "alert", F.col("request_id"), "received_at")))
     numbered = global_rank(rows, [F.asc("happened_at"), F.asc("kind"), F.asc("ref")],
                            {"_day": F.to_date("happened_at")}, [F.asc("_day")], "event_i", ["lead_id"])
     return numbered.select("lead_id", "event_i", "happened_at", "kind", "ref", "detail")
