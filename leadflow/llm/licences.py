@@ -1,7 +1,7 @@
 """Recognition of licences from the sentences of a text.
 
-A text is cut into sentences, each sentence is normalised and looked up among
-known licence sentences, and the sequence of identifiers found is matched against
+Comment marks go, the text is cut into sentences, each sentence is normalised and
+looked up among known licence sentences, and the sequence of identifiers found is matched against
 licence rules. Rules are tried in order: longer and stricter ones come first and
 use up their identifiers, so a part of a long licence is not reported again.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.text import column, unpacked, whole_row
 
-# Known licence sentences, normalised, and their identifiers.
+# Known licence sentences, normalised, and their identifiers. A colon or semicolon ends a sentence too.
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache-2-short",
     "licensed under the apache license version 2 0 the license": "apache-2-header",
@@ -45,12 +45,16 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 2": "gpl-2-short",
     "licensed under the gnu general public license version 3": "gpl-3-short",
     "licensed under the gnu general public license version 2": "gpl-2-short",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-    "general public license as published by the free software foundation either version 3 of the license or "
-    "at your option any later version": "gpl-3-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-    "general public license as published by the free software foundation either version 2 of the license or "
-    "at your option any later version": "gpl-2-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published "
+    "by the free software foundation either version 3 of the license or at your option any later "
+    "version": "gpl-3-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published "
+    "by the free software foundation either version 2 of the license or at your option any later "
+    "version": "gpl-2-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published "
+    "by the free software foundation": "gpl-terms",
+    "either version 3 of the license or at your option any later version": "version-3-later",
+    "either version 2 of the license or at your option any later version": "version-2-later",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "licensed under cc by 4 0": "cc-by-4",
@@ -77,7 +81,9 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version-3-later"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2-later"]),
     ("GPL-3.0-only", ["gpl-3-short"]),
     ("GPL-2.0-only", ["gpl-2-short"]),
     ("MPL-2.0", ["mpl-2"]),
@@ -88,7 +94,11 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]),
 ]
 
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
+# What stands before the words of a line: white space, punctuation, and comment marks that are letters.
+LINE_START = r"(?im)^[^\p{L}\p{N}\n]*(?:(?:dnl|rem|c)(?=\s)[^\p{L}\p{N}\n]*)?"
+COPYRIGHT_LINE = r"(?im)^copyright[ \t]*(?:\(c\)|©|\d{4}).*$"
+# The stop in "v. 2.0" ends no sentence.
+SENTENCE_END = r"(?<=[.!?;:])(?!(?<=\b[vV]\.)\s+\d)\s+|\n\s*\n"
 
 
 def _normal(sentence: Column) -> Column:
@@ -99,8 +109,10 @@ def _normal(sentence: Column) -> Column:
 def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
     """The identifiers of the licence sentences of ``text`` in order.
 
-    A sentence may run over several lines. One that is not known as a whole may be
-    a licence line after a line without a full stop, so its lines are looked up too.
+    A sentence may run over several lines, each with a comment mark. A line without
+    words ends it, and so does the end of a copyright line. A sentence that is not
+    known as a whole may be a licence line after a line without a full stop, so its
+    lines are looked up too.
     """
     known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
 
@@ -112,7 +124,8 @@ def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
         return F.when(~s.contains("\n"), look_up(s)).otherwise(
             F.when(look_up(s)[0].isNotNull(), look_up(s)).otherwise(lines))
 
-    return F.array_compact(F.flatten(F.transform(F.split(text, SENTENCE_END), of_sentence)))
+    plain = F.regexp_replace(F.regexp_replace(text, LINE_START, ""), COPYRIGHT_LINE, "$0\n")
+    return F.array_compact(F.flatten(F.transform(F.split(plain, SENTENCE_END), of_sentence)))
 
 
 def scan_licences(docs: DataFrame, sentences: dict[str, str] | None = None,

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from leadflow.llm.decontaminate import find_benchmark_text
-from leadflow.llm.licences import scan_licences
+from leadflow.llm.licences import RULES, scan_licences
 from leadflow.llm.line_dedup import drop_repeated_lines
 from leadflow.llm.quality import fit_importance, judge_quality
 from leadflow.llm.sharding import assign_shards, write_shards
@@ -155,6 +155,81 @@ def test_licences(spark, nothing):
     assert scan_licences(nothing).count() == 0
 
 
+COPYRIGHT = "Copyright (c) 2020 A. Holder\n"  # made up for the test
+GPL = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License."
+HEADERS = [
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS."""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("GPL-3.0-or-later", GPL.format(":", ",", 3)), ("GPL-3.0-or-later", GPL.format(";", ";", 3)),
+    ("GPL-2.0-or-later", GPL.format(";", ";", 2)), ("GPL-2.0-or-later", GPL.format(":", ",", 2)),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-only", "Licensed under the GNU General Public License version 2."),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-4.0", CREATIVE_COMMONS.format("Attribution")),
+    ("CC-BY-SA-4.0", CREATIVE_COMMONS.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", CREATIVE_COMMONS.format("Attribution-NonCommercial")),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+]
+
+
+def test_every_licence_is_found_by_its_standard_header(spark):
+    assert {name for name, _ in HEADERS} == {name for name, _ in RULES}
+    rows = []
+    for name, header in HEADERS:
+        for notice in (header, COPYRIGHT + "\n" + header, COPYRIGHT + header):
+            for before, mark, after in (("", "", ""), ("/*\n", " * ", "\n */\nint x;"), ("", "# ", "\nimport os"),
+                                        ("", ";; ", ""), ("", "// ", ""), ("", "dnl ", ""), ("<!--\n", "  ", "\n-->")):
+                lines = "\n".join((mark + line).rstrip() for line in notice.split("\n"))
+                rows.append((name, before + lines + after))
+    found = scan_licences(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [(r.text, r.licences, r.unmatched_sentences) for r in found if r.licences != [r.name]
+            or r.unmatched_sentences] == []
+
+
 def test_shards_are_even_gapless_and_readable(spark, docs, nothing, tmp_path):
     rows = spark.range(1000).selectExpr("id as doc_id", "if(id % 3 = 0, 'hot', concat('s', id % 7)) as source",
                                         "if(id = 5, null, id * id) as size")
