@@ -117,7 +117,7 @@ def _distinct(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = MAX_DISTANCE,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For each row of ``docs``: ``id``, ``text_hash``, ``fingerprint``, ``component_id``.
+    """For each row of ``docs``: ``id``, ``text_hash``, ``fingerprint``, ``component_id``, ``root``.
 
     Texts are lower-cased (A-Z), cut into words at ASCII white space and into
     shingles of so many words, repeats included. A shorter text is one shingle. Texts
@@ -125,7 +125,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     ``component_id`` is the smallest id that can be reached over links of at most
     ``max_distance`` (up to 3) differing bits. Rows without an id take the component
     of their fingerprint; it is null if no row with an id is in it. Rows that repeat
-    an id are compared one by one.
+    an id are compared one by one, so unrelated components may have the same
+    ``component_id``; ``root``, the smallest fingerprint of a component as a signed
+    number, tells them apart.
 
     Equal fingerprints are joined to one node before any pair is formed, so
     thousands of copies cost as much as one.
@@ -153,9 +155,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     members = smallest.join(roots, smallest["fp"] == roots["node"], "left").select(
         F.coalesce("root", "fp").alias("root"), "fp", "first_id")
     firsts = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stored(members.join(firsts, "root").select(F.col("fp").alias("group_fp"), "component_id"))
+    groups = stored(members.join(firsts, "root").select(F.col("fp").alias("group_fp"), "component_id", "root"))
     return prints.join(groups, F.col("fp") == F.col("group_fp")).select(
-        "id", "text_hash", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "id", "text_hash", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "root")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = MAX_DISTANCE,
@@ -163,11 +165,11 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int
     """``docs`` with one row of each group of near-duplicates, that with the smallest id.
 
     Takes the parameters of :func:`near_duplicate_groups`. Of rows that repeat an id
-    and text one stays. Rows whose group has no id at all form one group together.
+    and text one stays. A group without any id keeps one of its rows too.
     """
     groups = near_duplicate_groups(docs, shingle, max_distance, id_col, text_col)
     best = F.min(F.struct(F.col("id").isNull().alias("anonymous"), "id", "text_hash")).alias("best")
-    chosen = groups.groupBy("component_id").agg(best).select(
+    chosen = groups.groupBy("root").agg(best).select(
         F.col("best.id").alias("best_id"), F.col("best.text_hash").alias("best_hash"))
     rows = docs.select(F.struct("*").alias("row"), column(docs, id_col).alias("id"),
                        F.xxhash64(column(docs, text_col)).alias("text_hash"))

@@ -85,6 +85,13 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(docs, nothing):
     assert kept.count() == len(set(group))
 
 
+def test_unrelated_texts_stay_without_an_id_and_with_the_same_id(spark):
+    other = "a red kite circled over the quarry while two men loaded stones on a cart and sang " * 3
+    rows = [(None, STORY), (None, STORY), (None, other), (7, HEADER), (7, "word " * 50), (7, "word " * 50)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(set(rows))
+
+
 def test_quality_statistics_and_verdict(spark, docs, nothing):
     trusted = spark.createDataFrame([(9,), (10,), (None,), (999,)], "doc_id long")
     importance = fit_importance(docs, trusted, buckets=64)
