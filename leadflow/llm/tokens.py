@@ -25,9 +25,10 @@ from leadflow.llm.text import column, unpacked, whole_row
 
 # How byte-level BPE splits a text before it merges bytes.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Characters that Unicode versions class or lower-case differently; such texts go to the tokenizer itself.
+# Characters that Unicode versions class or lower-case differently; only the tokenizer itself can tell.
 UNSURE = regex.compile("[^\\x00-\\x1b\\x20-\\x84\\x86-\u03a2\u03a4-\u0557\u2000-\u206f\u20a0-\ua7ca"
                        "\uab70-\uffff\U0001f000-\U0001faff]")
+SPACE_RUN = regex.compile(r"\s+")
 IRREGULAR = regex.compile(r" \s|\s ")
 MAX_CACHED = 700_000
 
@@ -62,6 +63,10 @@ class PrefixCounter:
         spec = json.loads(vocabulary)
         byte_of = {c: b for b, c in byte_characters().items()}
         self.specials = [t["content"] for t in spec["added_tokens"]]
+        longest_first = sorted(self.specials, key=len, reverse=True)
+        self.special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        # Special strings that take white space or look at their neighbours.
+        self.greedy = [t["content"] for t in spec["added_tokens"] if t["lstrip"] or t["rstrip"] or t["single_word"]]
         self.ids = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items()
                     if t not in self.specials}
         self.longest = max(map(len, self.ids))
@@ -74,6 +79,7 @@ class PrefixCounter:
         self.apart = Remembered(lambda pair: self.stay_apart(*pair))
         self.pieces = Remembered(lambda piece: self.of_piece(piece.encode())[-1])
         self.units = Remembered(self._of_unit)
+        self.kinds = Remembered(self._kind)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens at one edge of ``token`` from its last byte up, and when each was merged away."""
@@ -135,18 +141,41 @@ class PrefixCounter:
         return len(self.tokenizer.encode(text, add_special_tokens=False)) if units is None \
             else sum(map(self.units.__getitem__, units))
 
+    def _kind(self, character: str) -> str:
+        """A letter, digit, symbol or white space that the tokenizer classes like ``character``."""
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return next((c for c in "a0!" if len(split(c + character)) == 1), "\t")
+
     def prefixes(self, text: str) -> list[int]:
         """The number of tokens of each prefix of 0, 1, 2, ... characters, encoded by itself."""
-        if self._units(text) is None:
+        if any(s in text for s in self.greedy):
             return [len(self.tokenizer.encode(text[:k], add_special_tokens=False)) for k in range(len(text) + 1)]
-        counts, before = [0], 0
-        for piece in PIECES.findall(text):
-            table, n_bytes, start = self.of_piece(piece.encode()), 0, len(counts) - 1
+        counts, start = [0], 0
+        for special in self.special.finditer(text):
+            # Until its last character is there, a special string is text like any other.
+            table, before = self.prefixes(text[start:special.end() - 1]), counts[-1]
+            counts += [before + n for n in table[1:]]
+            counts.append(before + table[special.start() - start] + 1)
+            start = special.end()
+        before = counts[-1]
+        return counts + [before + n for n in self._plain_prefixes(text[start:])[1:]]
+
+    def _plain_prefixes(self, text: str) -> list[int]:
+        """The same for a text without special strings."""
+        shown = UNSURE.sub(lambda m: self.kinds[m[0]], text)
+        counts, before, run_start, run_end, run = [0], 0, 0, 0, [0]
+        for found in PIECES.finditer(shown):
+            start, piece = found.start(), found[0]
+            table, n_bytes = self.of_piece(text[start:found.end()].encode()), 0
             for k, character in enumerate(piece, 1):
-                n_bytes += len(character.encode())
+                at = start + k - 1
+                n_bytes += len(text[at].encode())
                 if character.isspace():  # at the end of a text, white space is one piece
-                    run = start + k - len(text[:start + k].rstrip())
-                    counts.append(counts[start + k - run] + self.of_piece(text[start + k - run:start + k].encode())[-1])
+                    if at >= run_end:
+                        run_start, run_end, run_bytes = at, SPACE_RUN.match(shown, at).end(), 0
+                        run = self.of_piece(text[run_start:run_end].encode())
+                    run_bytes += len(text[at].encode())
+                    counts.append(counts[run_start] + run[run_bytes])
                 elif k == 2 and piece in ("'re", "'ve", "'ll"):  # not yet a contraction
                     counts.append(before + 2)
                 else:

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -37,7 +38,9 @@ def test_every_prefix_is_counted_as_if_it_stood_alone():
         counter = PrefixCounter(file.read())
     count = lambda t: len(counter.tokenizer.encode(t, add_special_tokens=False).ids)
     chosen, parts = random.Random(7), [*"ab eé't \n  rlv1!-thein中", "'re", "'ll", " the", "ing"]
-    for _ in range(150):
+    rare = [*"Σאبका์०՘\x1c\x85\u1680\u3000\U0001f600\U00010400", "<|endoftext|>", "<|endof", "|>"]
+    for number in range(450):
+        parts += rare if number == 150 else []
         text = "".join(chosen.choice(parts) for _ in range(chosen.randint(0, 40)))
         want = [count(text[:k]) for k in range(len(text) + 1)]
         assert counter.prefixes(text) == want
@@ -45,6 +48,16 @@ def test_every_prefix_is_counted_as_if_it_stood_alone():
         assert counter.fitting(text, budget) == max(k for k, n in enumerate(want) if n <= budget)
 
 
+def test_long_texts_with_rare_characters_are_not_encoded_prefix_by_prefix():
+    with open(path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = PrefixCounter(file.read())
+    text = "Σίσυφος שלום नमस्ते  สวัสดี<|endoftext|> the boat " * 1000
+    tokenizer, counter.tokenizer = counter.tokenizer, SimpleNamespace(pre_tokenizer=counter.tokenizer.pre_tokenizer)
+    fits = counter.fitting(text, 1024)
+    counts = [len(tokenizer.encode(text[:k], add_special_tokens=False)) for k in range(fits, fits + 100)]
+    assert counts[0] <= 1024 < min(counts[1:])
+
+
 def test_pieces_and_sequences(spark):
     tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(1, ""), (None, "no id")]
