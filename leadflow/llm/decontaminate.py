@@ -107,7 +107,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ASCII, in lower case (A-Z). A word is hit if it is part of an occurrence of
     ``window`` consecutive words of an item; a shorter item occurs as a whole. ``hit_spans``
     lists the runs of hit words (from, to), ``item_ids`` the items found, as sorted
-    strings. Null texts have no words, and items without words or id find nothing.
+    strings. Null texts have no words, and items without words find nothing. What an
+    item without an id finds is hit too, but adds nothing to ``item_ids``.
     Result columns replace input columns of their names.
 
     Tasks get the benchmark in blocks of about ``max_block_bytes`` of text. A larger
@@ -115,7 +116,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     without a shuffle.
     """
     items = benchmark.select(column(benchmark, item_id_col).cast("string").alias("item"),
-                             column(benchmark, item_text_col).cast("binary").alias("text")).dropna().distinct()
+                             column(benchmark, item_text_col).cast("binary").alias("text")).dropna(subset=["text"]).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // max_block_bytes
     df = docs.select(whole_row(docs), column(docs, text_col).cast("binary").alias("text"),
@@ -124,7 +125,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     schema = df.schema
 
     def search(df: DataFrame, block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == block).collect()  # bounded above
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()  # bounded above
         names, texts = [r.item for r in rows], [bytes(r.text) for r in rows]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +137,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                     n, hit, numbers = scan(text.as_py(), matchers)
                     counts.append(n)
                     spans.append(old + [{"start": a, "end": b} for a, b in hit])
-                    found.append(known + [names[i] for i in numbers])
+                    found.append(known + [names[i] for i in numbers if names[i] is not None])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
                      pa.array(spans, batch.schema.field(3).type), pa.array(found, pa.list_(pa.string()))],

@@ -131,8 +131,8 @@ def test_benchmark_words_are_found_wherever_a_window_occurs(spark, docs, nothing
     windows = defaultdict(set)
     for i, text in items:
         words = split(text)
-        for k in range(max(1, len(words) - 9) if words and i is not None else 0):
-            windows[tuple(words[k:k + 10])].add(str(i))
+        for k in range(max(1, len(words) - 9) if words else 0):
+            windows[tuple(words[k:k + 10])].update([] if i is None else [str(i)])
     want = []
     for i, text in TEXTS:
         words, hit, found = split(text), set(), set()
