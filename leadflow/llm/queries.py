@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.decontaminate import find_benchmark_text
+from leadflow.llm.language import fit_languages, predict_languages
 from leadflow.llm.licences import scan_licences
 from leadflow.llm.line_dedup import drop_repeated_lines
 from leadflow.llm.packing import pack, tokenize_pieces
+from leadflow.llm.phrases import find_collocations
 from leadflow.llm.quality import fit_importance, judge_quality
 from leadflow.llm.sharding import assign_shards
 from leadflow.llm.simhash import near_duplicate_groups
@@ -106,3 +108,16 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_and_read_back(pages).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def language_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each text, learned from two thirds of the documents; the rest is held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    return predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
