@@ -5,6 +5,10 @@ it. The counter of the empty prefix counts single words. Tasks build stripes for
 text as they may hold and shuffle those; the counters of a prefix are then added up word
 by word. From the merged stripes come the extensions of each prefix, how often the prefix
 itself occurs, and the most frequent longer phrase around each shorter one.
+
+Most phrases of three words occur once, but a frequent phrase is made of frequent pairs. So
+pairs are counted first, and a second pass looks only where all pairs may be frequent. It
+knows them by a table of hashes of fixed size: a clash costs time, not accuracy.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ STRIPES = "lang string, n_words int, prefix string, segment int, stripe array<st
 # A stripe is cut into this many segments by the hash of its words, so that several tasks
 # share the counters of a frequent prefix. Only the empty prefix is followed by every word.
 SEGMENTS, WORD_SEGMENTS = 8, 1024
+PAIR_SLOTS = 67_108_859  # a prime; the table of frequent pairs has a bit for each, 8 MB in all
 
 
 def _joined(left: pa.Array, right: pa.Array | str, separator: str) -> pa.Array:
@@ -53,50 +58,79 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return codes, found.dictionary.take(pa.array(order)), hashes[order]
 
 
-def _stripes(lang: str, texts: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]:
-    """The stripes of all prefixes of under ``max_words`` words."""
+def _pair_slot(lang, first, second):
+    """The place of a pair of words in the table of frequent pairs, from the CRC-32 of each; below 2**63 throughout."""
+    return (first * 1_000_003 + second * 998_244_353 + lang) % PAIR_SLOTS
+
+
+def _stripes(lang: str, texts: pa.Array, sizes: range, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """The stripes of all phrases of so many words, or of those made of ``frequent`` pairs only."""
     codes, names, hashes = _words(texts)
     at = np.flatnonzero(codes >= 0)  # where the phrases begin
     prefix_of, prefixes = np.zeros(len(at), np.int64), pa.array([""], pa.large_string())
-    for n in range(1, max_words + 1):
+    for n in range(1, sizes.stop):
         if not len(at):
             return
         keys, prefix_of, counts = np.unique(
             prefix_of * len(names) + codes[at + n - 1], return_inverse=True, return_counts=True)
         prefix, word = keys // len(names), keys % len(names)
-        segment = hashes[word] * (SEGMENTS if n > 1 else WORD_SEGMENTS) >> 32
-        first = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(segment, prepend=-1))
         words = names.take(pa.array(word))
-        stripes = pa.ListArray.from_arrays(
-            pa.array(np.append(first, len(keys)).astype(np.int32)),
-            pa.StructArray.from_arrays([words.cast(pa.string()), pa.array(counts.astype(np.int64))], ["word", "f"]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(first), pa.string()), pa.array(np.full(len(first), n, np.int32)),
-             prefixes.take(pa.array(prefix[first])).cast(pa.string()), pa.array(segment[first].astype(np.int32)), stripes],
-            ["lang", "n_words", "prefix", "segment", "stripe"])
+        if n in sizes:
+            segment = hashes[word] * (SEGMENTS if n > 1 else WORD_SEGMENTS) >> 32
+            first = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(segment, prepend=-1))
+            stripes = pa.ListArray.from_arrays(
+                pa.array(np.append(first, len(keys)).astype(np.int32)),
+                pa.StructArray.from_arrays([words.cast(pa.string()), pa.array(counts.astype(np.int64))], ["word", "f"]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(first), pa.string()), pa.array(np.full(len(first), n, np.int32)),
+                 prefixes.take(pa.array(prefix[first])).cast(pa.string()), pa.array(segment[first].astype(np.int32)), stripes],
+                ["lang", "n_words", "prefix", "segment", "stripe"])
         prefixes = words if n == 1 else _joined(prefixes.take(pa.array(prefix)), words, " ")
         more = codes[at + n] >= 0  # every text ends with a break
         at, prefix_of = at[more], prefix_of[more]
+        if frequent is not None:
+            slot = _pair_slot(crc32(lang.encode()), hashes[codes[at + n - 1]], hashes[codes[at + n]])
+            more = frequent[slot >> 5] >> (slot & 31) & 1 == 1
+            at, prefix_of = at[more], prefix_of[more]
 
 
-def _stripe_counter(max_words: int, bytes_at_once: int):
+def _stripe_counter(sizes: range, bytes_at_once: int, frequent=None):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = frequent.value if frequent else None
         held: dict[str, list[pa.Array]] = {}
-        sizes: dict[str, int] = {}
+        waiting: dict[str, int] = {}
         for batch in batches:
             for lang in pc.unique(batch.column(0)).to_pylist():
                 texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
                 held.setdefault(lang, []).append(texts)
-                sizes[lang] = sizes.get(lang, 0) + (pc.sum(pc.binary_length(texts)).as_py() or 0)
-            while sum(sizes.values()) > bytes_at_once:
-                largest = max(sizes, key=sizes.get)
-                sizes.pop(largest)
-                yield from _stripes(largest, pa.concat_arrays(held.pop(largest)), max_words)
+                waiting[lang] = waiting.get(lang, 0) + (pc.sum(pc.binary_length(texts)).as_py() or 0)
+            while sum(waiting.values()) > bytes_at_once:
+                largest = max(waiting, key=waiting.get)
+                waiting.pop(largest)
+                yield from _stripes(largest, pa.concat_arrays(held.pop(largest)), sizes, pairs)
         for lang, texts in held.items():
-            yield from _stripes(lang, pa.concat_arrays(texts), max_words)
+            yield from _stripes(lang, pa.concat_arrays(texts), sizes, pairs)
     return count
 
 
+def _merge(stripes: DataFrame) -> DataFrame:
+    """Adds up the counters of each prefix. Whole stripes are shuffled; the sums then stay in place."""
+    return (stripes.repartition("lang", "prefix", "segment")
+            .select("lang", "n_words", "prefix", "segment", F.inline("stripe"))
+            .groupBy("lang", "prefix", "segment", "word", "n_words").agg(F.sum("f").alias("f")).drop("segment"))
+
+
+def _frequent_pairs(pairs: DataFrame) -> np.ndarray:
+    """A bit for each slot that one of the pairs falls into."""
+    lang, first, second = (F.crc32(F.col(c).cast("binary")) for c in ("lang", "prefix", "word"))
+    slots = pairs.select(_pair_slot(lang, first, second).alias("slot"))
+    bits = slots.groupBy(F.shiftright("slot", 5).alias("place")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toArrow()  # 2 million rows at most
+    table = np.zeros(PAIR_SLOTS // 32 + 1, np.int64)
+    table[bits.column("place").to_numpy()] = bits.column("bits").to_numpy()
+    return table.astype(np.uint32)
+
+
 def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, text_col: str = "text",
                   lang_col: str = "lang", bytes_at_once: int = 16_000_000) -> DataFrame:
     """How often each word and each phrase of up to ``max_words`` words occurs in each language.
@@ -107,11 +141,11 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, text
     """
     rows = docs.select(F.coalesce(column(docs, lang_col).cast("string"), F.lit("und")).alias("lang"),
                        column(docs, text_col).alias("text")).where("text is not null")
-    stripes = rows.mapInArrow(_stripe_counter(max_words, bytes_at_once), STRIPES)
-    together = stripes.repartition("lang", "prefix", "segment")  # whole stripes move; the sums below stay in place
-    merged = (together.select("lang", "n_words", "prefix", "segment", F.inline("stripe"))
-              .groupBy("lang", "prefix", "segment", "word", "n_words").agg(F.sum("f").alias("f")))
-    return merged.where((F.col("n_words") == 1) | (F.col("f") >= min_count)).drop("segment")
+    short = stored(_merge(rows.mapInArrow(_stripe_counter(range(1, 3), bytes_at_once), STRIPES))
+                   .where((F.col("n_words") == 1) | (F.col("f") >= min_count)))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(short.where("n_words = 2")))
+    longer = rows.mapInArrow(_stripe_counter(range(3, max_words + 1), bytes_at_once, frequent), STRIPES)
+    return short.unionByName(_merge(longer).where(F.col("f") >= min_count))
 
 
 def _decimal(count: str) -> Column:
