@@ -195,14 +195,17 @@ def _epoch_id(prefix: str, ts: Column) -> Column:
                     F.unix_seconds(ts).cast("string"))
 
 
-def assign_reps(requests: DataFrame, pools: DataFrame) -> DataFrame:
-    """One rep assignment per request that asks for 'assign'."""
-    rows = where_computed(requests, _wants("assign")).select(
+def assignments(requests: DataFrame, pools: DataFrame) -> DataFrame:
+    """The rep assignment of each request that asks for 'assign', with its ``request_id``."""
+    return where_computed(requests, _wants("assign")).select(
         _epoch_id("asgn_", F.col("received_at")).alias("id"), "lead_id",
         assigned_rep(pool_map(pools)).alias("rep"), "score", "priority", "reason",
         F.col("received_at").alias("assigned_at"), "request_id")
-    latest = latest_per_key(rows, ["id"], ["assigned_at", "request_id"])
-    return latest.select("id", "lead_id", "rep", "score", "priority", "reason", "assigned_at")
+
+
+def assign_reps(requests: DataFrame, pools: DataFrame) -> DataFrame:
+    """One rep assignment per request that asks for 'assign'; the last one of a lead within a second."""
+    return latest_per_key(assignments(requests, pools), ["id"], ["assigned_at", "request_id"]).drop("request_id")
 
 
 def routed_rep(pools: Column) -> Column:
@@ -219,8 +222,8 @@ def _split_name(contact: Column) -> tuple[Column, Column]:
     return first, last
 
 
-def crm_events(requests: DataFrame, pools: DataFrame) -> DataFrame:
-    """One stage-update event per request that asks for 'update_crm'."""
+def stage_updates(requests: DataFrame, pools: DataFrame) -> DataFrame:
+    """The stage-update event of each request that asks for 'update_crm', with its ``request_id``."""
     stage = crm_stage(F.col("score"))
     first, last = _split_name(F.col("contact"))
     rows = where_computed(requests, _wants("update_crm")).select(
@@ -231,7 +234,6 @@ def crm_events(requests: DataFrame, pools: DataFrame) -> DataFrame:
         F.coalesce("contact", F.lit("")).alias("contact"),
         F.col("received_at").alias("created_at"), "request_id", "reason",
         first.alias("_first"), last.alias("_last"))
-    latest = latest_per_key(rows, ["event_id"], ["created_at", "request_id"])
     payload = F.struct(
         F.col("stage").alias("dealstage"), F.lit("IN_PROGRESS").alias("hs_lead_status"),
         F.col("score").alias("lead_score"), F.col("rep").alias("hubspot_owner_id"),
@@ -239,8 +241,13 @@ def crm_events(requests: DataFrame, pools: DataFrame) -> DataFrame:
         F.col("_last").alias("lastname"),
         F.coalesce("reason", F.lit("")).alias("engine_reason"),
         F.lit("1.0").alias("engine_version"))
-    return latest.select("event_id", "lead_id", "event_type", "stage", "score", "rep",
-                         "company", "contact", "created_at", payload.alias("payload"))
+    return rows.select("event_id", "lead_id", "event_type", "stage", "score", "rep",
+                       "company", "contact", "created_at", payload.alias("payload"), "request_id")
+
+
+def crm_events(requests: DataFrame, pools: DataFrame) -> DataFrame:
+    """One event per request that asks for 'update_crm'; the last one of a lead within a second."""
+    return latest_per_key(stage_updates(requests, pools), ["event_id"], ["created_at", "request_id"]).drop("request_id")
 
 
 # ---- alerts ------------------------------------------------------------------

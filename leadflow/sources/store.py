@@ -153,6 +153,24 @@ class TableStore:
         return self._commit(name, version + 1, {
             "schema": schema.jsonValue(), "keys": keys, "buckets": n, "parts": untouched | new})
 
+    def append(self, df: DataFrame, name: str, writer: str, batch: int) -> int:
+        """Adds rows without touching those that are there; returns the rows of the table.
+
+        ``writer`` and the number of its ``batch`` name the write. One that is repeated after a failure
+        adds nothing.
+        """
+        version, table = self._latest(name)
+        if table is None:
+            table = {"schema": df.schema.jsonValue(), "keys": [], "buckets": 0, "parts": {}}
+        part = f"{writer}/{batch}"
+        if part in table["parts"]:
+            return sum(p["rows"] for p in table["parts"].values())
+        path = self._fresh(name)
+        df.write.parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        added = {part: {"path": path, "rows": rows}}
+        return self._commit(name, version + 1, table | {"keys": [], "buckets": 0, "parts": table["parts"] | added})
+
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Expose a stage as a session view (not materialised)."""
         df.createOrReplaceTempView(name)

@@ -1,57 +1,78 @@
 """Streaming jobs: webhook dispatch and live score upkeep.
 
-Both read their log as a file stream and write with ``foreachBatch`` into keyed
-tables of a ``TableStore``. Each micro-batch merges its rows with the stored
-ones and keeps one row per key by an ordering rule (earliest delivery for
-webhooks, latest request for score replies), so a batch replayed after a
-failure, a redelivered request or a late reply leaves the same result. The
-checkpoint records which files were consumed, so a restart neither skips nor
-repeats input.
+Both read their log as a file stream; the checkpoint records which files were consumed,
+so a restart neither skips nor repeats input.
+
+* Webhooks: the stream's own state holds the earliest delivery of each request, for as
+  long as it may be delivered again. Only requests that are new, or turn out to have
+  been delivered earlier, go on to the actions, whose rows are appended. A batch costs what
+  its own requests cost, however long the history.
+* Score replies: each batch upserts the latest reply and the score of its leads.
 """
 
 from __future__ import annotations
 
-
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from leadflow import AS_OF
 from leadflow.operators import actions as A
 from leadflow.operators import leads as LD
 from leadflow.operators import scoring as SC
-from leadflow.operators.ranking import first_per_key
 from leadflow.plans.jobs import WEBHOOK_SECRET
 from leadflow.schemas import MODEL_REPLIES, WEBHOOK_EVENTS
-from leadflow.session import apply_job_conf, run_folder
+from leadflow.session import apply_job_conf, run_folder, stored
 from leadflow.sources.store import TableStore, latest_per_key
 from leadflow.sources.tables import read_table
 
 
-def _merge_keep(store: TableStore, name: str, batch: DataFrame, key: str,
-                order: list[str], keep: str) -> None:
-    """Merge ``batch`` into table ``name`` keeping the first or last row per key."""
-    rows = batch
-    if store.exists(name):
-        rows = store.read(name).unionByName(batch)
-    pick = first_per_key if keep == "first" else latest_per_key
-    store.replace(pick(rows, [key], order), name)
-
-
 def _stream(spark: SparkSession, tables_dir: str, table: str, schema) -> DataFrame:
     """A table as a file stream, whether it is one file or a folder of part files."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
             .parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]"))
 
 
-def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> None:
-    """Replace every table; one that fails leaves the others done and is reported last.
+DELIVERY = "request_id string, received_at timestamp, body string, signature string"
+
 
-    The error makes the stream repeat the batch, which writes the same rows again.
+def earliest_deliveries(events: DataFrame, redelivered_within: str = "7 days") -> DataFrame:
+    """Each request when it first arrives, and again if a delivery made earlier arrives later.
+
+    Requests are remembered until the stream is past ``redelivered_within`` after their delivery; events
+    that arrive later than that are dropped.
+    """
+    keep_ms = int(pd.Timedelta(redelivered_within).total_seconds() * 1000)
+
+    def first(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        best = None
+        for rows in batches:
+            row = rows.loc[[rows.received_at.idxmin()]]
+            if best is None or row.received_at.iloc[0] < best.received_at.iloc[0]:
+                best = row
+        at = best.received_at.iloc[0].value // 1000
+        if not state.exists or at < state.get[0]:
+            state.update((at,))
+            yield best[["request_id", "received_at", "body", "signature"]]
+        state.setTimeoutTimestamp(max(state.get[0] // 1000, state.getCurrentWatermarkMs()) + keep_ms)
+
+    return (events.withWatermark("received_at", redelivered_within).groupBy("request_id")
+            .applyInPandasWithState(first, DELIVERY, "received_us long", "update", GroupStateTimeout.EventTimeTimeout))
+
+
+def _append_all(store: TableStore, tables: dict[str, DataFrame], writer: str, batch: int) -> None:
+    """Appends to every table; one that fails leaves the others done and is reported last.
+
+    The error makes the stream repeat the batch, which adds only what is missing.
     """
     failed: dict[str, Exception] = {}
     for name, rows in tables.items():
         try:
-            store.replace(rows, name)
+            store.append(rows, name, writer, batch)
         except Exception as error:
             failed[name] = error
     if failed:
@@ -59,42 +80,59 @@ def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> None:
 
 
 def start_webhook_dispatch(spark: SparkSession, tables_dir: str, store: TableStore,
-                           checkpoint: str, pools: DataFrame, secret: str | None = WEBHOOK_SECRET):
+                           checkpoint: str, pools: DataFrame, secret: str | None,
+                           redelivered_within: str = "7 days"):
     """Start the webhook stream; returns the StreamingQuery.
 
-    Each micro-batch validates its requests, merges them into ``webhook_requests``
-    (earliest delivery per request_id wins), then rebuilds the action tables: ``rep_assignments``, ``crm_events``,
-    ``alert_outbox`` and ``webhook_rejects``, plus ``webhook_results``.
+    Appends each batch's requests to ``webhook_rejects`` or ``webhook_results``, and what they ask for
+    to ``rep_assignments``, ``crm_events`` and ``alert_outbox``. :func:`dispatched` reads these tables.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
-        validated = A.validate_requests(batch, secret).select(
-            *A.REQUEST_COLUMNS, "body", "signature")
-        _merge_keep(store, "webhook_requests", validated, "request_id",
-                    ["received_at"], "first")
-        current = store.read("webhook_requests")
-        accepted = A.accepted_requests(current)
-        crm = A.crm_events(accepted, pools).withColumn("payload", F.to_json("payload"))
-        _write_all(store, {
-            "webhook_rejects": A.webhook_rejects(current),
+        validated = stored(A.validate_requests(batch, secret).select(*A.REQUEST_COLUMNS, "body", "signature"))
+        accepted = A.accepted_requests(validated)
+        alerts = A.alert_outbox(A.alert_messages(accepted, pools))
+        _append_all(store, {
+            "webhook_deliveries": validated.select("request_id", "received_at"),
+            "webhook_rejects": A.webhook_rejects(validated),
             "webhook_results": A.action_results(accepted),
-            "rep_assignments": A.assign_reps(accepted, pools),
-            "crm_events": crm,
-            "alert_outbox": A.alert_outbox(A.alert_messages(accepted, pools))})
-
-    events = _stream(spark, tables_dir, "webhook_events", WEBHOOK_EVENTS)
-    return (events.writeStream.foreachBatch(process)
+            "rep_assignments": A.assignments(accepted, pools),
+            "crm_events": A.stage_updates(accepted, pools).withColumn("payload", F.to_json("payload")),
+            "alert_outbox": alerts.join(accepted.select(
+                F.concat(F.lit("alert_"), "request_id").alias("alert_id"), "request_id", "received_at"), "alert_id"),
+        }, checkpoint, epoch_id)
+
+    events = earliest_deliveries(_stream(spark, tables_dir, "webhook_events", WEBHOOK_EVENTS), redelivered_within)
+    return (events.writeStream.outputMode("update").foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+# The time of delivery in each table, and the key of what a lead can have once a second.
+DISPATCHED = {
+    "webhook_rejects": ("received_at", None), "webhook_results": ("received_at", None), "alert_outbox": ("received_at", None),
+    "rep_assignments": ("assigned_at", "id"), "crm_events": ("created_at", "event_id")}
+
+
+def dispatched(store: TableStore, name: str) -> DataFrame:
+    """A table of the webhook stream as it stands: what was done for the earliest delivery of each request."""
+    at, record = DISPATCHED[name]
+    earliest = store.read("webhook_deliveries").groupBy("request_id").agg(F.min("received_at").alias(at))
+    rows = store.read(name).join(earliest, ["request_id", at], "left_semi")
+    return latest_per_key(rows, [record], [at, "request_id"]) if record else rows
+
+
 def webhook_dispatch_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the webhook log as a stream; returns one result row per accepted request."""
+    """Drain the webhook log as a stream; returns one result row per accepted request.
+
+    The files of a stored log can be in any order, so no request expires while it is read.
+    """
     apply_job_conf(spark)
     folder = run_folder(spark)
     store = TableStore(spark, f"{folder}/tables")
     pools = read_table(spark, tables_dir, "rep_pools")
-    q = start_webhook_dispatch(spark, tables_dir, store, f"{folder}/checkpoint/webhooks", pools)
+    q = start_webhook_dispatch(spark, tables_dir, store, f"{folder}/checkpoint/webhooks", pools, WEBHOOK_SECRET,
+                               redelivered_within="10000 days")
     q.awaitTermination()
-    return store.read("webhook_results")
+    return dispatched(store, "webhook_results")
 
 
 def start_score_stream(spark: SparkSession, tables_dir: str, store: TableStore,
@@ -108,8 +146,7 @@ def start_score_stream(spark: SparkSession, tables_dir: str, store: TableStore,
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
         arrived = SC.latest_reply_per_lead(batch, "score")
-        _merge_keep(store, "score_replies", arrived, "lead_id",
-                    ["requested_at", "reply_id"], "last")
+        store.upsert(arrived, "score_replies", "lead_id", ["requested_at", "reply_id"], keep_newer=True)
         changed = store.read("score_replies").join(arrived.select("lead_id"), "lead_id", "left_semi")
         scored = SC.score_from_replies(leads, changed, as_of=as_of)
         store.upsert(scored, "lead_scores", "lead_id")

@@ -1,33 +1,68 @@
 """Streaming jobs give the batch result, also when restarted on their checkpoint."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from leadflow.operators import actions as A
 from leadflow.plans import jobs
 from leadflow.sources.store import TableStore
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import Tables, read_table
 from leadflow.streaming import jobs as S
 
 
 def _sorted(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
+
+
+RESULT = ["request_id", "received_at", "event", "lead_id", "dispatch_status", "results"]
+
+
+def _dispatch(spark, tables, store, ckpt):
+    S.start_webhook_dispatch(spark, tables, store, ckpt, read_table(spark, tables, "rep_pools"),
+                             S.WEBHOOK_SECRET, "400 days").awaitTermination()
 
 
 def test_webhook_stream_equals_batch_and_survives_restart(spark, data_dir, tmp_path):
-    store = TableStore(spark, str(tmp_path / "tables"))
-    pools = read_table(spark, data_dir, "rep_pools")
-    ckpt = str(tmp_path / "ckpt")
-    S.start_webhook_dispatch(spark, data_dir, store, ckpt, pools, S.WEBHOOK_SECRET).awaitTermination()
-    first = store.read("webhook_results")
-    cols = ["request_id", "received_at", "event", "lead_id", "dispatch_status",
-            F.to_json("results").alias("r")]
-    batch = jobs.webhook_dispatch_batch(spark, data_dir)
-    assert _sorted(first, cols) == _sorted(batch, cols)
-    versions = store.versions("webhook_results")
+    store, ckpt = TableStore(spark, str(tmp_path / "tables")), str(tmp_path / "ckpt")
+    _dispatch(spark, data_dir, store, ckpt)
+    first = S.dispatched(store, "webhook_results")
+    assert _sorted(first, RESULT) == _sorted(jobs.webhook_dispatch_batch(spark, data_dir), RESULT)
     # A restart on the same checkpoint finds nothing new and changes nothing.
-    S.start_webhook_dispatch(spark, data_dir, store, ckpt, pools, S.WEBHOOK_SECRET).awaitTermination()
+    versions = store.versions("webhook_results")
+    _dispatch(spark, data_dir, store, ckpt)
     assert store.versions("webhook_results") == versions
-    assert first.count() == first.select("request_id").distinct().count()
+
+
+def test_webhook_stream_takes_late_repeated_and_replayed_events(spark, tmp_path, monkeypatch):
+    """Half of the log arrives in reverse, with later deliveries before earlier ones, and a batch fails midway."""
+    data_dir, tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path / "tables"
+    events = read_table(spark, data_dir, "webhook_events")
+    part = F.pmod(F.hash("request_id", "received_at"), F.lit(3))
+    read_table(spark, data_dir, "rep_pools").write.parquet(str(tables / "rep_pools.parquet"))
+    later = events.withColumn("received_at", F.expr("received_at + interval 3 hours")).where(part == 0)
+    parts = [later, events.where(part == 1).orderBy(F.desc("received_at")), events.where(part != 1), events.where(part == 2)]
+    folder, everything = tables / "webhook_events.parquet", events.limit(0)
+    store, ckpt = TableStore(spark, str(tmp_path / "store")), str(tmp_path / "ckpt")
+    for i, rows in enumerate(parts):
+        rows.coalesce(1).write.mode("append").parquet(str(folder))
+        everything = everything.unionAll(rows)
+        if i == 1:
+            whole = TableStore.append
+            with monkeypatch.context() as broken:
+                broken.setattr(TableStore, "append", lambda self, df, name, *a: 1 / 0 if name == "crm_events" else whole(self, df, name, *a))
+                with pytest.raises(Exception):
+                    _dispatch(spark, str(tables), store, ckpt)
+        _dispatch(spark, str(tables), store, ckpt)
+    t = Tables(spark, str(tables))
+    accepted = A.accepted_requests(A.validate_requests(everything, S.WEBHOOK_SECRET))
+    for name, batch in {
+            "webhook_results": A.action_results(accepted), "rep_assignments": A.assign_reps(accepted, t.rep_pools),
+            "crm_events": A.crm_events(accepted, t.rep_pools).withColumn("payload", F.to_json("payload")),
+            "alert_outbox": A.alert_outbox(A.alert_messages(accepted, t.rep_pools)),
+            "webhook_rejects": A.webhook_rejects(A.validate_requests(everything, S.WEBHOOK_SECRET))}.items():
+        assert _sorted(S.dispatched(store, name), batch.columns) == _sorted(batch, batch.columns), name
 
 
 def test_score_stream_equals_batch(spark, data_dir):
