@@ -4,13 +4,14 @@ The default encoder counts word tokens into ``dim`` MD5 buckets. Tokenising and
 hashing run in the JVM; only the final bucket count (``numpy.bincount``) runs in
 an Arrow-batched pandas UDF.
 
-A query needs no dense vector: with ``qb`` its list of token buckets (repeats
+A lead's query needs no dense vector: with ``qb`` its list of token buckets (repeats
 kept), ``q . c = sum(c[b] for b in qb)`` and ``|q|^2`` counts bucket collisions
 among its own tokens. So scoring a chunk against a query costs one array lookup
 per query token.
 
-* Corpus-wide search scores every chunk where it is read, against a block of queries
-  that each task holds. Only the best k of each task and query are shuffled.
+* Corpus-wide search scores every chunk where it is read, by matrix products with a block of
+  queries that each task holds. Only the best k of each task and query are shuffled.
+* Approximate search does the same for the few cells of a laid-out index that the queries concern.
 * Per-lead search is an equi-join on ``lead_id`` that pairs each chunk with its
   own lead's single query.
 """
@@ -22,12 +23,14 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadflow.functions.text import excerpt, let, sanitize, ustrip
 from leadflow.operators.ranking import top_k_per_key
+from leadflow.session import stored
 
 DIM = 384
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -114,53 +117,144 @@ def hit_order() -> list[Column]:
     return [F.desc("score"), F.asc("chunk_id")]
 
 
+HITS = "query_id int, chunk_id string, lead_id string, source string, score double"
+
+
+def _best_hits(ids: list[int], vectors: np.ndarray, k: int):
+    """Finds the best ``k`` chunks of a task for each query, by one matrix product for each batch of chunks."""
+    query_norms = np.linalg.norm(vectors, axis=1)[:, None]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            chunks = np.asarray(batch.column(3).flatten(), np.float64).reshape(batch.num_rows, -1)
+            norms = query_norms * np.linalg.norm(chunks, axis=1)
+            scores = np.round(np.divide(vectors @ chunks.T, norms, out=np.zeros_like(norms), where=norms > 0), 9)
+            order = np.argsort(np.array(batch.column(0).to_pylist(), object), kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            rows, queries = [], []
+            for i, row in enumerate(scores):
+                least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+                above, equal = np.flatnonzero(row > least), np.flatnonzero(row == least)
+                found = np.append(above, equal[np.argsort(place[equal])[:k - len(above)]])
+                rows.append(found)
+                queries.append(np.full(len(found), i))
+            rows, queries = np.concatenate(rows), np.concatenate(queries)
+            new = pa.Table.from_batches([batch.select([0, 1, 2])]).take(pa.array(rows)).append_column(
+                "query", pa.array(queries)).append_column("score", pa.array(scores[queries, rows]))
+            both = new if held is None else pa.concat_tables([held, new])
+            both = both.sort_by([("query", "ascending"), ("score", "descending"), ("chunk_id", "ascending")])
+            query = both.column("query").to_numpy()
+            held = both.filter(pa.array(np.arange(len(query)) - np.searchsorted(query, query) < k))
+        if held is not None:
+            of = pa.array(ids, pa.int32()).take(held.column("query").combine_chunks())
+            yield from pa.table([of, *(held.column(c) for c in ("chunk_id", "lead_id", "source", "score"))],
+                                ["query_id", "chunk_id", "lead_id", "source", "score"]).to_batches()
+    return search
+
+
+def embed_queries(queries: DataFrame, dim: int = DIM, encoder_factory=None) -> DataFrame:
+    return queries.select(F.col("query_id").cast("int").alias("query_id"),
+                          embed_column(F.col("query_text"), dim, encoder_factory).alias("vector"))
+
+
 def semantic_search(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = DIM,
-                    queries_per_pass: int = 1_000) -> DataFrame:
+                    queries_per_pass: int = 1_000, encoder_factory=None) -> DataFrame:
     """The ``k`` chunks closest to each query over the whole index.
 
     ``queries`` has ``query_id`` and ``query_text``. Returns query_id, rank,
     chunk_id, lead_id, source, score. Each pass over the index answers a block of
-    queries.
+    queries, whose vectors go to every task; only the best of each task are shuffled.
     """
-    asked = queries.select("query_id", token_buckets(F.col("query_text"), dim).alias("qb")) \
-        .withColumn("qnorm", query_norm(F.col("qb")))
+    asked = embed_queries(queries, dim, encoder_factory)
     passes = 1 + queries.count() // queries_per_pass
+    chunks = index.select(F.col("id").alias("chunk_id"), "lead_id", "source", "embedding")
 
     def search(number: int) -> DataFrame:
-        block = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == number).agg(
-            F.collect_list(F.struct("query_id", "qb", "qnorm"))).scalar()
+        block = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == number).collect()  # one block
+        if not block:
+            return chunks.limit(0).select(F.lit(0).alias("query_id"), "chunk_id", "lead_id", "source", F.lit(0.0).alias("score"))
+        vectors = np.array([r.vector for r in block], np.float64)
+        return chunks.mapInArrow(_best_hits([r.query_id for r in block], vectors, k), HITS)
+
+    hits = top_k_per_key(reduce(DataFrame.unionByName, map(search, range(passes))), ["query_id"], hit_order(), k)
+    return hits.select("query_id", F.col("rank").cast("int"), "chunk_id", "lead_id", "source", "score")
+
+
+def strongest(vector: Column, n: int) -> Column:
+    """The cells of a vector: its ``n`` components of largest size, as 1, 2, ... or, where negative, -1, -2, ...
+
+    An all-zero vector has none.
+    """
+    parts = F.filter(F.transform(vector, lambda x, i: F.struct(
+        (-F.abs(x)).alias("size"), (F.when(x < 0, -1).otherwise(1) * (i + 1)).alias("cell"))), lambda p: p["size"] < 0)
+    return F.transform(F.slice(F.array_sort(parts), 1, n), lambda p: p["cell"])
+
 
-        def scores(cnorm: Column) -> Column:
-            return F.transform("asked", lambda q: F.struct(
-                q["query_id"].alias("query_id"),
-                cosine(dot_with_buckets(F.col("embedding"), q["qb"]), q["qnorm"], cnorm).alias("score")))
+def write_cells(index: DataFrame, path: str, cells_per_chunk: int = 10) -> None:
+    """Lays the index out in cells, one folder each, for :func:`approx_search`.
+
+    A chunk lies in the cell of each of its strongest components. Cells that many chunks share
+    are split over files. Chunks with an all-zero vector lie in cell 0.
+    """
+    cells = strongest(F.col("embedding"), cells_per_chunk)
+    (index.select("id", "lead_id", "source", "embedding", F.explode(
+        F.when(F.size(cells) > 0, cells).otherwise(F.array(F.lit(0)))).alias("cell"))
+     .hint("rebalance", "cell").write.partitionBy("cell").parquet(path))
+
+
+def chosen_cells(path: str, queries: DataFrame, probes: int = 24, dim: int = DIM, encoder_factory=None) -> DataFrame:
+    """The rows of the cells that the queries' own strongest components name. Other folders are not read."""
+    asked = embed_queries(queries, dim, encoder_factory)
+    cells = [r.cell for r in asked.select(F.explode(strongest(F.col("vector"), probes)).alias("cell")).distinct().collect()]
+    return queries.sparkSession.read.parquet(path).where(F.col("cell").isin(cells))  # at most 2 * dim cells
 
-        chunks = index.select(F.col("id").alias("chunk_id"), "lead_id", "source", "embedding", block.alias("asked"))
-        scored = chunks.select("chunk_id", "lead_id", "source",
-                               F.explode(let(vector_norm(F.col("embedding")), scores)).alias("hit"))
-        return top_k_per_key(scored.select("hit.query_id", "chunk_id", "lead_id", "source", "hit.score"),
-                             ["query_id"], hit_order(), k)
 
-    return reduce(DataFrame.unionByName, map(search, range(passes))).select(
-        "query_id", F.col("rank").cast("int"), "chunk_id", "lead_id", "source", "score")
+def approx_search(index: DataFrame, path: str, queries: DataFrame, k: int = 5, cells_per_chunk: int = 10,
+                  probes: int = 24, dim: int = DIM, encoder_factory=None) -> DataFrame:
+    """As :func:`semantic_search`, but looks only at chunks that share a strong component with a query.
+
+    ``path`` is where :func:`write_cells` has put the ``index``. Scores are exact; a hit is missed if all that
+    it shares with the queries is weak in it. Queries that find fewer than ``k`` chunks this way search the whole
+    index.
+    """
+    near = chosen_cells(path, queries, probes, dim, encoder_factory)
+    # A chunk occurs once for each of its cells, so this many rows hold k different ones.
+    found = semantic_search(near, queries, k * cells_per_chunk, dim, encoder_factory=encoder_factory).drop("rank")
+    hits = stored(top_k_per_key(found.dropDuplicates(["query_id", "chunk_id"]), ["query_id"], hit_order(), k))
+    full = hits.groupBy("query_id").count().where(F.col("count") >= k)
+    rest = queries.join(full, "query_id", "left_anti")
+    hits = hits.select("query_id", F.col("rank").cast("int"), "chunk_id", "lead_id", "source", "score")
+    if rest.isEmpty():
+        return hits
+    return hits.join(full, "query_id", "left_semi").unionByName(
+        semantic_search(index, rest, k, dim, encoder_factory=encoder_factory))
 
 
 def search_by_lead(index: DataFrame, queries: DataFrame, k: int = 5,
-                   dim: int = DIM) -> DataFrame:
+                   dim: int = DIM, spread: int = 16) -> DataFrame:
     """The ``k`` closest chunks among each lead's own chunks.
 
     ``queries`` has ``lead_id`` and ``query_text`` (one per lead). Returns
     lead_id, rank, chunk_id, score, text.
+
+    The chunks of a lead are dealt over ``spread`` groups, each with a copy of the lead's small query.
+    The best of each group are ranked again, so a lead with a third of all chunks keeps many tasks busy.
     """
     qb = token_buckets(F.col("query_text"), dim)
-    q = queries.select("lead_id", qb.alias("qb")).withColumn("qnorm", query_norm(F.col("qb")))
-    c = index.select(F.col("id").alias("chunk_id"), "lead_id", "embedding", "text")
-    pairs = c.join(q, "lead_id")
-    scored = pairs.select(
-        "lead_id", "chunk_id", "text",
+    q = queries.select("lead_id", qb.alias("qb")).withColumn("qnorm", query_norm(F.col("qb"))).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    c = index.select(F.col("id").alias("chunk_id"), "lead_id", "embedding", "text",
+                     F.pmod(F.hash("id"), F.lit(spread)).alias("part"))
+    scored = c.join(q, ["lead_id", "part"]).select(
+        "lead_id", "part", "chunk_id", "text",
         cosine(dot_with_buckets(F.col("embedding"), F.col("qb")), F.col("qnorm"),
                vector_norm(F.col("embedding"))).alias("score"))
-    hits = top_k_per_key(scored, ["lead_id"], hit_order(), k)
+    best = top_k_per_key(scored, ["lead_id", "part"], hit_order(), k).drop("rank", "part")
+    hits = top_k_per_key(best, ["lead_id"], hit_order(), k)
     return hits.select("lead_id", F.col("rank").cast("int"), "chunk_id", "score", "text")
 
 

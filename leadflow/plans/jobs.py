@@ -20,7 +20,7 @@ from leadflow.operators import reports as RP
 from leadflow.operators import retrieval as RT
 from leadflow.operators import routing as RO
 from leadflow.operators import scoring as SC
-from leadflow.session import apply_job_conf, stored
+from leadflow.session import apply_job_conf, run_folder, stored
 from leadflow.sources.tables import Tables
 
 WEBHOOK_SECRET = "test-signing-secret-7c1e"
@@ -53,16 +53,12 @@ def chunk_index(t: Tables) -> DataFrame:
 
 
 def stored_index(t: Tables) -> DataFrame:
-    """The chunk index written once to this run's table store, then read back.
+    """The chunk index written once to this run's folder, then read back.
 
     Searches read the index several times (terms, norms, metadata); reading a
     stored copy chunks and embeds each document once and cuts the lineage.
     """
-    from leadflow.sources.store import TableStore
-    from leadflow.session import run_folder
-    store = TableStore(t.spark, f"{run_folder(t.spark)}/tables")
-    store.replace(chunk_index(t), "chunk_index")
-    return store.read("chunk_index")
+    return stored(chunk_index(t))
 
 
 def _scoring_input(t: Tables) -> DataFrame:
@@ -242,6 +238,13 @@ def semantic_search(spark, tables_dir):
     return RT.semantic_search(stored_index(t), t.signal_queries, k=5)
 
 
+def approx_semantic_search(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    index, cells = stored_index(t), f"{run_folder(spark)}/cells"
+    RT.write_cells(index, cells)
+    return RT.approx_search(index, cells, t.signal_queries, k=5)
+
+
 def search_by_lead(spark, tables_dir):
     t = _t(spark, tables_dir)
     hits = RT.search_by_lead(stored_index(t), RT.scoring_queries(_scoring_input(t)), k=5)

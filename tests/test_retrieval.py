@@ -1,5 +1,7 @@
 """Retrieval against a brute-force numpy search over the same index."""
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -56,3 +58,43 @@ def test_search_by_lead_matches_brute_force(spark, data_dir):
             want.append((lead, rank, cid, round(-neg, 9)))
     mine = sorted((r.lead_id, r.rank, r.chunk_id, round(r.score, 9)) for r in got)
     assert mine == sorted(want)
+
+
+def test_approximate_search_finds_nine_in_ten_and_reads_few_cells(spark, data_dir, tmp_path):
+    t = Tables(spark, data_dir)
+    index, queries = jobs.stored_index(t), t.signal_queries
+    exact = RT.semantic_search(index, queries, k=5).collect()
+    RT.write_cells(index, str(tmp_path / "cells"))
+    got = RT.approx_search(index, str(tmp_path / "cells"), queries, k=5).collect()
+    scores = {}
+    for r in exact:
+        scores.setdefault(r.query_id, []).append(r.score)
+    true = {(r.query_id, r.chunk_id): r.score for r in RT.semantic_search(index, queries, k=200).collect()}
+    assert len(got) == len(exact) and all(true.get((r.query_id, r.chunk_id), r.score) == r.score for r in got)
+    found = sum(r.score >= min(scores[r.query_id]) for r in got)
+    assert found >= 0.9 * len(exact)
+    near = RT.chosen_cells(str(tmp_path / "cells"), queries)
+    cells = {int(d.name[5:]) for d in (tmp_path / "cells").iterdir() if d.name.startswith("cell=")}
+    read = {r.cell for r in near.select("cell").distinct().collect()}
+    assert 0 < len(read) < len(cells) / 4
+    assert re.search(r"PartitionFilters: \[[^]]*cell#\d+ (IN|INSET)", near._jdf.queryExecution().toString())
+
+
+def test_approximate_search_of_queries_without_near_chunks(spark, tmp_path):
+    chunks = [(f"c{i}", "1", "note", "budget plan") for i in range(3)] + [("d", "2", "note", ""), ("e", "2", "note", "demo")]
+    index = RT.embed_chunks(spark.createDataFrame(chunks, "id string, lead_id string, source string, text string"))
+    queries = spark.createDataFrame([(1, "budget"), (2, "???"), (3, "zebra")], "query_id int, query_text string")
+    RT.write_cells(index, str(tmp_path / "cells"))
+    got = RT.approx_search(index, str(tmp_path / "cells"), queries, k=4)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, RT.semantic_search(index, queries, k=4).collect()))
+
+
+def test_chunks_of_one_lead_are_spread_over_tasks(spark):
+    """A lead with nearly all chunks: its chunks meet its query in many groups, and the best are still found."""
+    chunks = [(f"c{i:04}", "hot" if i % 50 else "cold", "note", "budget " * (i % 7) + "x" + str(i)) for i in range(2000)]
+    index = RT.embed_chunks(spark.createDataFrame(chunks, "id string, lead_id string, source string, text string"))
+    queries = spark.createDataFrame([("hot", "budget"), ("cold", "budget"), ("none", "budget")], "lead_id string, query_text string")
+    got = sorted(map(tuple, RT.search_by_lead(index, queries, k=5).collect()))
+    assert got == sorted(map(tuple, RT.search_by_lead(index, queries, k=5, spread=1).collect())) and len(got) == 10
+    plan = RT.search_by_lead(index, queries)._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(lead_id#\d+, part#\d+", plan)
