@@ -65,20 +65,46 @@ def is_truthy(v: Column) -> Column:
             .otherwise(F.size(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))) > 0))
 
 
-def py_repr_text(v: Column) -> Column:
-    """Python ``repr`` of a decoded JSON scalar, as used in error messages."""
-    t = vtype(v)
-    s = as_string(v)
+def number_text(v: Column, text: Column, name: str) -> Column:
+    """The number ``v`` as the JSON ``text`` writes it for field ``name``: 85.0 and 1e2 stay as they are."""
+    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    value = F.try_variant_get(v, "$", "double")
+    same = F.filter(written, lambda w: w.try_cast("double") == value)
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), json_text(v))
+
+
+def _quoted(s: Column) -> Column:
+    """A text as Python writes it in quotes."""
     escaped = F.replace(F.replace(F.replace(F.replace(s, F.lit("\\"), F.lit("\\\\")),
                                             F.lit("\n"), F.lit("\\n")),
                                   F.lit("\r"), F.lit("\\r")), F.lit("\t"), F.lit("\\t"))
-    dq = escaped.contains("'") & ~escaped.contains('"')
-    quoted = F.when(dq, F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(
-        F.concat(F.lit("'"), F.replace(escaped, F.lit("'"), F.lit("\\'")), F.lit("'")))
+    control = r"[\x00-\x1F\x7F-\xA0\xAD]"
+    in_hex = F.array_join(F.transform(F.split(escaped, ""), lambda c: F.when(
+        c.rlike(control), F.concat(F.lit("\\x"), F.lower(F.lpad(F.hex(F.ascii(c)), 2, "0")))).otherwise(c)), "")
+    shown = F.when(escaped.rlike(control), in_hex).otherwise(escaped)
+    return F.when(s.contains("'") & ~s.contains('"'), F.concat(F.lit('"'), shown, F.lit('"'))).otherwise(
+        F.concat(F.lit("'"), F.replace(shown, F.lit("'"), F.lit("\\'")), F.lit("'")))
+
+
+def py_repr_text(v: Column) -> Column:
+    """Python ``repr`` of a decoded JSON value, as used in error messages.
+
+    Lists and objects are their JSON text with each string and each stretch between strings rewritten.
+    """
+    t = vtype(v)
+    parts = F.regexp_extract_all(json_text(v), F.lit(r'"(?:[^"\\]|\\.)*"|[^"]+'), F.lit(0))
+
+    def rewritten(part: Column) -> Column:
+        between = part
+        for old, new in ((",", ", "), (":", ": "), ("true", "True"), ("false", "False"), ("null", "None")):
+            between = F.replace(between, F.lit(old), F.lit(new))
+        return F.when(part.startswith('"'), _quoted(as_string(F.try_parse_json(part)))).otherwise(between)
+
     return (F.when(t.isNull() | (t == "null"), F.lit("None"))
-            .when(t == "string", quoted)
+            .when(t == "string", _quoted(as_string(v)))
             .when(t == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
-            .otherwise(json_text(v)))
+            .when(t == "number", json_text(v))
+            .otherwise(F.array_join(F.transform(parts, rewritten), "")))
 
 
 def py_str_text(v: Column) -> Column:

@@ -24,8 +24,8 @@ def engagement_score(demos: Column, emails: Column, visits: Column, days: Column
     null count makes the sum unknown and the score 100.
     """
     bonus = F.when(days <= 7, 20).when(days <= 14, 10).otherwise(0)
-    total = demos * 20 + emails * 5 + visits * 3 + bonus
-    return F.least(F.lit(100), total).cast("int")
+    total = demos.cast("bigint") * 20 + emails.cast("bigint") * 5 + visits.cast("bigint") * 3 + bonus
+    return F.greatest(F.lit(-2**31), F.least(F.lit(100), total)).cast("int")
 
 
 def company_tier(employees: Column) -> Column:

@@ -22,7 +22,8 @@ from leadflow.functions.json import as_string, field, strict_json, vtype
 from leadflow.functions.text import WS_CLASS, ustrip
 from leadflow.operators.ranking import first_per_key, top_n, where_computed
 from leadflow.operators.scoring import crm_stage
-from leadflow.sources.store import latest_per_key
+from leadflow.session import stored
+from leadflow.sources.store import TableStore, latest_per_key
 
 KNOWN_ACTIONS = ["assign", "update_crm", "alert"]
 OPTIONAL_FIELDS = ["rep", "priority", "reason", "company", "contact"]
@@ -313,41 +314,64 @@ def alert_payload() -> Column:
     return F.concat(F.lit('{"blocks": ['), F.concat_ws(", ", *blocks), F.lit("]}"))
 
 
-def post_to(url: str, timeout_s: float = 5.0) -> Callable[[str], bool]:
-    """A transport that posts alerts as JSON to a chat webhook; true if it accepts them."""
-    def post(payload: str) -> bool:
-        request = Request(url, payload.encode(), {"Content-Type": "application/json"})
+Transport = Callable[[str, str], bool]
+
+
+def post_to(url: str, timeout_s: float = 5.0) -> Transport:
+    """A transport that posts alerts as JSON to a chat webhook; true if it accepts them.
+
+    The alert's id goes along as idempotency key.
+    """
+    def post(alert_id: str, payload: str) -> bool:
+        request = Request(url, payload.encode(), {"Content-Type": "application/json", "Idempotency-Key": alert_id})
         with urlopen(request, timeout=timeout_s) as response:
             return 200 <= response.status < 300
     return post
 
 
-def alert_outbox(messages: DataFrame,
-                 transport: Callable[[str], bool] | None = None) -> DataFrame:
-    """Outbox rows with a stable id per alert; posts them when a transport is given.
+def alert_outbox(messages: DataFrame) -> DataFrame:
+    """Outbox rows with a stable id per alert, as recorded when nothing is posted."""
+    return messages.select(F.concat(F.lit("alert_"), F.col("request_id")).alias("alert_id"), "lead_id",
+                           F.lit("mock").alias("mode"), F.lit("ok").alias("status"), alert_payload().alias("payload"))
+
 
-    ``transport(payload) -> bool`` is called once per alert inside the tasks
-    (at-least-once: a retried task posts again, and the stable id lets the
-    receiver drop the repeat).
+OUTBOX = "alert_id string, lead_id string, mode string, status string, payload string, posts int, last_run int, accepted_run int"
+
+
+def deliver_alerts(alerts: DataFrame, store: TableStore, transport: Transport, name: str = "alert_outbox") -> None:
+    """Posts each alert that has not been accepted yet, and keeps the outcome in the outbox.
+
+    ``alerts`` has the rows of :func:`alert_outbox`. New ones enter the outbox as ``pending``. A post makes an
+    alert ``ok`` or, if it is refused or fails, ``error``; those are posted again by the next run, accepted ones never.
+    Alerts that were recorded without a transport count as accepted. ``posts`` counts the attempts.
+
+    The outcomes are written once all alerts are through. A run that dies before repeats its posts;
+    their ids let the receiver drop the repeats.
     """
-    rows = messages.select(F.concat(F.lit("alert_"), F.col("request_id")).alias("alert_id"),
-                           "lead_id", alert_payload().alias("payload"))
-    if transport is None:
-        return rows.select("alert_id", "lead_id", F.lit("mock").alias("mode"),
-                           F.lit("ok").alias("status"), "payload")
+    new = alerts.select("alert_id", "lead_id", F.lit("live").alias("mode"), F.lit("pending").alias("status"), "payload",
+                        F.lit(0).alias("posts"), F.lit(0).alias("last_run"), F.lit(None).cast("int").alias("accepted_run"))
+    run = 1
+    if store.exists(name):
+        outbox = store.read(name)
+        for column, value in (("posts", 0), ("last_run", 0), ("accepted_run", None)):
+            if column not in outbox.columns:
+                outbox = outbox.withColumn(column, F.lit(value).cast("int"))
+        run += outbox.agg(F.max("last_run")).first()[0] or 0
+        new = new.join(outbox.select("alert_id"), "alert_id", "left_anti").unionByName(
+            outbox.where("status != 'ok'").select(*new.columns))
 
     def post(batches):
-        for pdf in batches:
-            status = []
-            for payload in pdf["payload"]:
+        for rows in batches:
+            accepted = []
+            for alert_id, payload in zip(rows.alert_id, rows.payload):
                 try:
-                    status.append("ok" if transport(payload) else "error")
+                    accepted.append(bool(transport(alert_id, payload)))
                 except Exception:
-                    status.append("error")
-            yield pdf.assign(mode="live", status=status)[
-                ["alert_id", "lead_id", "mode", "status", "payload"]]
-    return rows.mapInPandas(post, "alert_id string, lead_id string, mode string, "
-                                  "status string, payload string")
+                    accepted.append(False)
+            yield rows.assign(status=["ok" if a else "error" for a in accepted], posts=rows.posts + 1, last_run=run,
+                              accepted_run=pd.Series([run if a else None for a in accepted], rows.index, "Int32"))
+
+    store.upsert(stored(new.mapInPandas(post, OUTBOX)), name, "alert_id")
 
 
 # ---- reports -----------------------------------------------------------------

@@ -77,10 +77,11 @@ def flatten_threads(parsed: DataFrame) -> DataFrame:
 
 
 def thread_messages(parsed: DataFrame) -> DataFrame:
-    """Lead, position, sender and time of each message; the file's own time if it has none."""
+    """Lead, position, sender and time of each message; the file's own time if it has none before the year 10000."""
     message = F.col("msg")
     stamp = ustrip(F.try_variant_get(message, "$.internalDate", "string"))
-    millis = F.when(stamp.rlike(r"^[+-]?[0-9]{1,14}$"), stamp.try_cast("bigint"))
+    millis = F.when(stamp.rlike(r"^[+-]?[0-9]+$"), stamp.try_cast("bigint"))
+    millis = F.when(F.abs(millis) < 253_402_300_800_000, millis)
     return (where_computed(parsed, F.col("reason").isNull())
             .select("file_name", "modified_at", _thread_lead().alias("lead_id"),
                     F.posexplode(_messages(F.col("doc"))).alias("msg_i", "msg"))

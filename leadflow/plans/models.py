@@ -20,6 +20,7 @@ from leadflow.operators import routing as RO
 from leadflow.operators import scoring as SC
 from leadflow.operators.ranking import where_computed
 from leadflow.plans import jobs
+from leadflow.plans.table_jobs import dispatch
 from leadflow.session import apply_job_conf
 from leadflow.sources.store import TableStore
 from leadflow.sources.tables import Tables
@@ -67,9 +68,12 @@ def decide_routes(spark: SparkSession, tables_dir: str, factory=None) -> DataFra
 
 
 def run_pipeline(spark: SparkSession, tables_dir: str, store: TableStore,
-                 judge=None, analyst=None, strategist=None, as_of: str = AS_OF) -> DataFrame:
+                 judge=None, analyst=None, strategist=None, as_of: str = AS_OF,
+                 transport: A.Transport | None = None) -> DataFrame:
     """Ingest, index, score, route and act over all leads; returns dispatch results.
 
+    Assignments, CRM events and alerts are in their tables afterwards; alerts are posted if a ``transport`` is given.
+
     Stored after each stage that a later stage reads more than once or that
     called a model: raw tables, the chunk index, lead scores, decisions.
     """
@@ -117,10 +121,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, store: TableStore,
                                (F.col("d.kind") == "recovered").alias("recovered"),
                                ok.alias("is_valid"), err.alias("error_kind"))
     store.replace(decisions, "routing_decisions")
-    requests = RO.dispatch_requests(store.read("routing_decisions"))
-    results = A.dispatch_decisions(requests, t.rep_pools, as_of)
-    store.replace(results, "dispatch_results")
-    return store.read("dispatch_results")
+    return dispatch(store, RO.dispatch_requests(store.read("routing_decisions")), t.rep_pools, as_of, transport)
 
 
 def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:

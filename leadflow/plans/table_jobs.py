@@ -38,10 +38,7 @@ def _replace(store: TableStore, rows: DataFrame, name: str) -> DataFrame:
 
 
 def _upsert(store: TableStore, rows: DataFrame, name: str, key: str) -> DataFrame:
-    """Rows are stored first: an upsert reads them twice."""
-    rows = stored(rows)
-    total = store.upsert(rows, name, key)
-    LOG.info("%s: %d rows written, %d in the table", name, rows.count(), total)
+    LOG.info("%s: %d rows in the table", name, store.upsert(rows, name, key))
     return store.read(name)
 
 
@@ -179,23 +176,21 @@ def route_scored_leads(spark: SparkSession, tables_dir: str, store: TableStore |
     return decisions
 
 
-def dispatch_routing_decisions(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
-                               as_of: str = AS_OF) -> DataFrame:
-    """Carries out the actions of every valid decision; returns one result for each.
+def dispatch(store: TableStore, requests: DataFrame, pools: DataFrame, as_of: str = AS_OF,
+             transport: A.Transport | None = None) -> DataFrame:
+    """Carries out the actions of routing requests; returns one result for each.
 
-    Upserts ``rep_assignments``, ``crm_events`` and ``alert_outbox``. An action that fails
-    gets the status ``error`` and leaves the others done.
+    Upserts ``rep_assignments``, ``crm_events`` and ``alert_outbox``, and posts alerts if a ``transport`` is
+    given. An action that fails gets the status ``error`` and leaves the others done.
     """
-    store = _store(spark, store)
-    requests = stored(jobs.dispatch_requests(spark, tables_dir))
-    pools = Tables(spark, tables_dir).rep_pools
+    requests = stored(requests)
     at = F.lit(as_of).cast("timestamp")
     timed = requests.select("*", at.alias("received_at"), F.concat(
         F.lit("route_"), "lead_id", F.lit("_"), F.unix_seconds(at).cast("string")).alias("request_id"))
-    actions: dict[str, Callable[[], DataFrame]] = {
+    actions: dict[str, Callable[[], object]] = {
         "assign": lambda: _upsert(store, A.assign_reps(timed, pools), "rep_assignments", "id"),
         "update_crm": lambda: _write_events(store, A.crm_events(timed, pools)),
-        "alert": lambda: _upsert(store, A.alert_outbox(A.alert_messages(timed, pools)), "alert_outbox", "alert_id"),
+        "alert": lambda: _record_alerts(store, A.alert_messages(timed, pools), transport),
     }
     failed = []
     for name, action in actions.items():
@@ -210,6 +205,25 @@ def dispatch_routing_decisions(spark: SparkSession, tables_dir: str, store: Tabl
                     "dispatch_results")
 
 
+def dispatch_routing_decisions(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                               as_of: str = AS_OF, transport: A.Transport | None = None) -> DataFrame:
+    """Carries out the actions of every valid decision, as :func:`dispatch` does."""
+    return dispatch(_store(spark, store), jobs.dispatch_requests(spark, tables_dir), Tables(spark, tables_dir).rep_pools,
+                    as_of, transport)
+
+
+def deliver_routing_alerts(spark: SparkSession, tables_dir: str, transport: A.Transport,
+                           store: TableStore | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Posts the alert of each routed lead until it is accepted, once for each call; returns the outbox.
+
+    A lead has one alert, whenever it was routed.
+    """
+    store, pools = _store(spark, store), Tables(spark, tables_dir).rep_pools
+    requests = jobs.dispatch_requests(spark, tables_dir).withColumns(
+        {"request_id": F.col("lead_id"), "received_at": F.lit(as_of).cast("timestamp")})
+    return _record_alerts(store, A.alert_messages(requests, pools), transport)
+
+
 # ---- webhook actions ---------------------------------------------------------------
 
 def _write_events(store: TableStore, events: DataFrame) -> DataFrame:
@@ -218,6 +232,14 @@ def _write_events(store: TableStore, events: DataFrame) -> DataFrame:
     return written.withColumn("payload", F.from_json("payload", events.schema["payload"].dataType))
 
 
+def _record_alerts(store: TableStore, messages: DataFrame, transport: A.Transport | None) -> DataFrame:
+    alerts = A.alert_outbox(messages)
+    if transport is None:
+        return _upsert(store, alerts, "alert_outbox", "alert_id")
+    A.deliver_alerts(alerts, store, transport)
+    return store.read("alert_outbox")
+
+
 def assign_reps(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Upserts ``rep_assignments`` by id."""
     return _upsert(_store(spark, store), jobs.assign_reps(spark, tables_dir), "rep_assignments", "id")
@@ -229,12 +251,12 @@ def crm_stage_events(spark: SparkSession, tables_dir: str, store: TableStore | N
 
 
 def alert_outbox(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
-                 transport: Callable[[str], bool] | None = None) -> DataFrame:
-    """Adds every alert to ``alert_outbox``, after posting it if a ``transport`` is given."""
+                 transport: A.Transport | None = None) -> DataFrame:
+    """Adds every alert to ``alert_outbox``; with a ``transport``, posts those that it has not accepted yet."""
     apply_job_conf(spark)
     t = Tables(spark, tables_dir)
     messages = A.alert_messages(jobs.accepted_webhook_requests(t), t.rep_pools)
-    return _upsert(_store(spark, store), A.alert_outbox(messages, transport), "alert_outbox", "alert_id")
+    return _record_alerts(_store(spark, store), messages, transport)
 
 
 def webhook_rejects(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:

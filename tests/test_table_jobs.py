@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import actions as A
 from leadflow.plans import jobs, table_jobs
+from leadflow.plans import models as model_jobs
 from leadflow.sources.store import TableStore
 
 
@@ -100,9 +101,46 @@ def test_alerts_are_posted_with_a_timeout(monkeypatch):
     sent = []
 
     def urlopen(request, timeout):
-        sent.append((request.full_url, request.data, timeout))
+        sent.append((request.full_url, request.data, request.get_header("Idempotency-key"), timeout))
         return nullcontext(SimpleNamespace(status=204))
 
     monkeypatch.setattr(A, "urlopen", urlopen)
-    assert A.post_to("https://chat.example/hook")('{"blocks": []}')
-    assert sent == [("https://chat.example/hook", b'{"blocks": []}', 5.0)]
+    assert A.post_to("https://chat.example/hook")("alert_7", '{"blocks": []}')
+    assert sent == [("https://chat.example/hook", b'{"blocks": []}', "alert_7", 5.0)]
+
+
+def test_each_alert_is_posted_until_it_is_accepted(spark, store, tmp_path):
+    """A made-up receiver that writes down what it gets: it refuses alert b twice and fails at c."""
+    log = tmp_path / "posts"
+    log.mkdir()
+
+    def receiver(alert_id, payload):
+        times = len(list(log.glob(f"{alert_id}-*")))
+        (log / f"{alert_id}-{times}").write_text(payload)
+        if alert_id == "alert_c":
+            raise TimeoutError
+        return alert_id != "alert_b" or times >= 2
+
+    def alerts(*ids):
+        return spark.createDataFrame([(f"alert_{i}", i, "mock", "ok", f"text {i}") for i in ids],
+                                     "alert_id string, lead_id string, mode string, status string, payload string")
+
+    def posts():
+        return {i: len(list(log.glob(f"alert_{i}-*"))) for i in "abcd"}
+
+    A.deliver_alerts(alerts("a", "b", "c"), store, receiver)
+    assert posts() == {"a": 1, "b": 1, "c": 1, "d": 0}
+    A.deliver_alerts(alerts("a", "b"), store, receiver)  # refused alerts are posted again, named or not
+    A.deliver_alerts(alerts("a", "b", "c", "d"), store, receiver)
+    assert posts() == {"a": 1, "b": 3, "c": 3, "d": 1}
+    A.deliver_alerts(alerts("a", "b", "d"), store, receiver)
+    outbox = {r.lead_id: (r.status, r.posts, r.accepted_run) for r in store.read("alert_outbox").collect()}
+    assert outbox == {"a": ("ok", 1, 1), "b": ("ok", 3, 3), "c": ("error", 4, None), "d": ("ok", 1, 3)}
+
+
+def test_end_to_end_run_records_the_actions_it_reports(spark, tables, store):
+    results = model_jobs.run_pipeline(spark, tables, store)
+    done = {r.action: r["count"] for r in results.where("status = 'ok'").groupBy("action").count().collect()}
+    assert done["assign"] == store.read("rep_assignments").count() > 0
+    assert done["update_crm"] == store.read("crm_events").count()
+    assert done.get("alert", 0) == (store.read("alert_outbox").count() if store.exists("alert_outbox") else 0)
