@@ -435,6 +435,28 @@ def dispatch_decisions(requests: DataFrame, pools: DataFrame, as_of: str = AS_OF
         record.alias("record_id"))
 
 
+# The one action of each flow, by the event that calls it.
+FLOWS = {"lead.routed": "assign", "lead.updated": "update_crm", "lead.scored": "alert"}
+
+
+def flow_requests(requests: DataFrame, flows: dict[str, str] | None = None) -> DataFrame:
+    """Requests to flows that always do one thing: whatever actions they name, theirs is the flow's own."""
+    names = F.create_map(*[F.lit(x) for pair in (flows or FLOWS).items() for x in pair])
+    action = F.try_element_at(names, F.col("event"))
+    return where_computed(requests.withColumn("action_type", F.array(action)), F.get("action_type", 0).isNotNull())
+
+
+def flow_results(requests: DataFrame, pools: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """What became of each of :func:`flow_requests`, with the id of the record it left."""
+    action, skipped = F.get("action_type", 0), _wants("alert") & (F.col("score") < threshold)
+    return requests.select(
+        "request_id", "lead_id", action.alias("action"), F.when(skipped, "skipped").otherwise("ok").alias("status"),
+        routed_rep(pool_map(pools)).alias("rep"), F.when(_wants("update_crm"), crm_stage(F.col("score"))).alias("stage"),
+        F.when(_wants("assign"), _epoch_id("asgn_", F.col("received_at")))
+        .when(_wants("update_crm"), _epoch_id("crm_", F.col("received_at")))
+        .when(~skipped, F.concat(F.lit("alert_"), "request_id")).alias("record_id"))
+
+
 def custom_dispatch(requests: DataFrame,
                     handlers: dict[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Dispatch through a registry of handlers ``name -> (DataFrame -> DataFrame)``.

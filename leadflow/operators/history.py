@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow import AS_OF
 from leadflow.functions.text import collapse_ws, ustrip
 from leadflow.operators.actions import sent_alerts
 from leadflow.operators.components import connected_components
 from leadflow.operators.documents import loaded_files, thread_messages
 from leadflow.operators.ranking import global_rank
 from leadflow.operators.scoring import latest_reply_per_lead, parse_score_reply
+from leadflow.session import stored
+from leadflow.sources.store import latest_per_key
+
+OPEN = " "  # stands for the stage after the last stay; stages have no white space around them
 
 
 def lead_versions(exports: DataFrame) -> DataFrame:
@@ -65,6 +70,60 @@ def duplicate_leads(current: DataFrame) -> DataFrame:
         F.col("id").alias("lead_id"), "group_id", "group_size", (F.col("id") == F.col("best")).alias("keep"))
 
 
+def merge_duplicates(current: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One record for each person, and which lead id became which.
+
+    Each column holds the value of the lead to keep or, where that is missing, of the latest exported duplicate
+    that has one. The latest score of any of the merged leads follows.
+    """
+    groups = duplicate_leads(current)
+    members = stored(current.join(groups.select(F.col("lead_id").alias("id"), "group_id", "keep"), "id", "left")
+                     .withColumns({"group_id": F.coalesce("group_id", "id"), "keep": F.coalesce("keep", F.lit(True))}))
+    order = F.struct("keep", "exported_at", (-F.col("id")).alias("first"))
+    columns = [c for c in current.columns if c not in ("id", "exported_at")]
+
+    def known(name: str) -> Column:
+        value = F.col(name)
+        return ustrip(value) != "" if dict(current.dtypes)[name] == "string" else value.isNotNull()
+
+    people = members.groupBy("group_id").agg(
+        F.min(F.when(F.col("keep"), F.col("id"))).alias("lead_id"),
+        *[F.max_by(c, F.when(known(c), order)).alias(c) for c in columns],
+        F.array_sort(F.collect_list("id")).alias("merged_ids"))
+    became = members.select(F.col("id").alias("old_id"), "group_id").join(
+        people.select("group_id", "lead_id"), "group_id")
+    latest = latest_per_key(writes.select("lead_id", "write_seq", "final_score", "scored_at"), ["lead_id"], ["write_seq"])
+    scores = became.select("group_id", F.col("old_id").cast("string").alias("lead_id")).join(latest, "lead_id").groupBy(
+        "group_id").agg(F.max_by(F.struct("final_score", "scored_at"), "write_seq").alias("score"))
+    merged = people.join(scores, "group_id", "left").select(
+        "lead_id", *columns, "merged_ids", "score.final_score", "score.scored_at")
+    return merged, became.select("old_id", "lead_id")
+
+
+# ---- stages --------------------------------------------------------------------
+
+def stage_durations(exports: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """How long leads stay in each deal stage, by the stage they go to next; the last stay lasts until ``as_of``.
+
+    Medians are read off at their rank, so no task gathers all stays of a stage.
+    """
+    stage = F.lower(ustrip(F.coalesce("deal_stage", F.lit("unknown"))))
+    in_time = Window.partitionBy("id").orderBy("exported_at")
+    rows = exports.select("id", "exported_at", stage.alias("stage")).dropDuplicates(["id", "exported_at"])
+    stays = rows.withColumn("before", F.lag("stage").over(in_time)).where("before is null or before != stage")
+    end = F.coalesce(F.lead("exported_at").over(in_time), F.lit(as_of).cast("timestamp"))
+    days = (F.unix_micros(end) - F.unix_micros("exported_at")) / 86_400_000_000
+    stays = stored(stays.select("id", "exported_at", "stage", F.coalesce(F.lead("stage").over(in_time), F.lit(OPEN)).alias("next_stage"),
+                                days.alias("days")))
+    keys = ["stage", "next_stage"]
+    sums = stays.groupBy(*keys).agg(F.count("*").alias("stays"), F.countDistinct("id").alias("leads"), F.avg("days").alias("mean_days"))
+    ranked = global_rank(stays, [F.asc("days"), F.asc("id"), F.asc("exported_at")], {"_day": F.floor("days")}, [F.asc("_day")], keys=keys)
+    middle = F.col("rank").isin(F.floor((F.col("stays") + 1) / 2), F.floor(F.col("stays") / 2) + 1)
+    medians = ranked.join(sums.select(*keys, "stays"), keys).where(middle).groupBy(*keys).agg(F.avg("days").alias("median_days"))
+    return sums.join(medians, keys).select(
+        "stage", F.nullif("next_stage", F.lit(OPEN)).alias("next_stage"), "stays", "leads", "mean_days", "median_days")
+
+
 # ---- timeline ------------------------------------------------------------------
 
 def lead_timeline(calls: DataFrame, parsed_threads: DataFrame, writes: DataFrame, requests: DataFrame,

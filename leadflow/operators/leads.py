@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadflow import AS_OF
 from leadflow.functions import leads as L
 from leadflow.functions.text import sanitize, ustrip
-from leadflow.operators.ranking import global_rank
+from leadflow.operators.ranking import global_rank, where_computed
 from leadflow.sources.store import latest_per_key
 
 
@@ -181,3 +181,22 @@ def sanitize_summaries(current: DataFrame) -> DataFrame:
         sanitize(F.col("company")).alias("safe_company"),
         sanitize(F.col("notes")).alias("safe_notes"),
         sanitize(F.col("notes"), drop_backslash=True).alias("tool_notes"))
+
+
+def unreadable_exports(exports: DataFrame) -> DataFrame:
+    """Exports with values that staging would turn into null or false without a word, and those values.
+
+    Missing values are no fault. The flags must be true or false, ``created_date`` a date as yyyy-MM-dd, and
+    ``last_activity_date`` one that :func:`days_since_activity` can read.
+    """
+    written = F.col("created_date")
+    readable = {
+        "last_activity_date": L.typed_date(F.col("last_activity_date")).isNotNull(),
+        **{c: F.lower(ustrip(F.col(c))).isin("true", "false") for c in ("has_budget", "in_buying_stage")},
+        "created_date": written.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & L.iso_date(written).isNotNull()}
+    bad = F.filter(F.array(*[F.struct(F.lit(c).alias("name"), F.when(
+        (ustrip(F.col(c)) != "") & ~F.coalesce(ok, F.lit(False)), F.col(c)).alias("value")) for c, ok in readable.items()]),
+        lambda x: x["value"].isNotNull())
+    rows = exports.dropDuplicates(["id", "exported_at"]).select("id", "exported_at", bad.alias("bad"))
+    return where_computed(rows, F.size("bad") > 0).select(
+        "id", "exported_at", F.col("bad.name").alias("bad_columns"), F.col("bad.value").alias("bad_values"))

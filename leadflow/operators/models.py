@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import sanitize
 from leadflow.operators.routing import base_route, URGENCY_KEYWORDS
+from leadflow.session import stored
+from leadflow.sources.store import TableStore
 
 ModelFactory = Callable[[], Callable[[list[str]], list[str]]]
 
@@ -56,6 +58,56 @@ def call_model(prompts: DataFrame, factory: ModelFactory, key: str = "lead_id",
         run, f"{key} string, reply string, error string")
 
 
+def call_for_new_prompts(prompts: DataFrame, factory: ModelFactory, store: TableStore, model: str, tries: int = 3,
+                         batch: int = 16, name: str = "model_answers") -> DataFrame:
+    """As :func:`call_model`, but pays only for prompts that ``model`` has not answered yet.
+
+    Answers stay in the table ``name`` of ``store``, by a hash of model and prompt, so that later runs find them.
+    A prompt without one is sent up to ``tries`` times; a model fails by raising an error or by answering
+    None for single prompts. Failures are not kept. ``calls`` tells how often each row's prompt was sent.
+    """
+    keyed = stored(prompts.select("lead_id", "prompt", F.sha2(F.concat(F.lit(model + "\n"), "prompt"), 256).alias("prompt_key")))
+    new = keyed.dropDuplicates(["prompt_key"])
+    if store.exists(name):
+        new = new.join(store.read(name).select("prompt_key"), "prompt_key", "left_anti")
+
+    def attempt(ask, texts: list[str]) -> list[tuple[str | None, str | None]]:
+        try:
+            return [(None, "no answer") if r is None else (str(r).strip(), None) for r in ask(texts)]
+        except Exception as error:
+            if len(texts) == 1:
+                return [(None, f"{type(error).__name__}: {error}")]
+            return [attempt(ask, [text])[0] for text in texts]
+
+    def run(parts):
+        ask = factory()
+        for rows in parts:
+            texts, found, calls = rows.prompt.tolist(), [(None, None)] * len(rows), [0] * len(rows)
+            for start in range(0, len(texts), batch):
+                open_ = list(range(start, min(start + batch, len(texts))))
+                for _ in range(tries):
+                    for i, outcome in zip(open_, attempt(ask, [texts[i] for i in open_])):
+                        found[i], calls[i] = outcome, calls[i] + 1
+                    open_ = [i for i in open_ if found[i][0] is None]
+                    if not open_:
+                        break
+            yield rows[["prompt_key"]].assign(reply=[r for r, _ in found], error=[e for _, e in found], calls=calls)
+
+    asked = stored(new.select("prompt_key", "prompt").mapInPandas(run, "prompt_key string, reply string, error string, calls int"))
+    store.upsert(asked.where("reply is not null").select("prompt_key", F.lit(model).alias("model"), "reply"), name, "prompt_key")
+    return (keyed.join(store.read(name).select("prompt_key", "reply"), "prompt_key", "left")
+            .join(asked.select("prompt_key", "error", "calls"), "prompt_key", "left")
+            .select("lead_id", "reply", "error", F.coalesce("calls", F.lit(0)).alias("calls")))
+
+
+# A store of answers, and the name of the model whose answers count.
+Answers = tuple[TableStore, str]
+
+
+def _ask(prompts: DataFrame, factory: ModelFactory, answers: Answers | None) -> DataFrame:
+    return call_for_new_prompts(prompts, factory, *answers).drop("calls") if answers else call_model(prompts, factory)
+
+
 def _na(c: Column, default: str = "—") -> Column:
     return F.coalesce(c.cast("string"), F.lit(default))
 
@@ -98,9 +150,9 @@ def stand_in_judge() -> Callable[[list[str]], list[str]]:
     return lambda prompts: [judge(p) for p in prompts]
 
 
-def judge_leads(prompts: DataFrame, factory: ModelFactory | None = None) -> DataFrame:
+def judge_leads(prompts: DataFrame, factory: ModelFactory | None = None, answers: Answers | None = None) -> DataFrame:
     """One reply (or error) per lead from the scoring model."""
-    return call_model(prompts, factory or stand_in_judge)
+    return _ask(prompts, factory or stand_in_judge, answers)
 
 
 def analyst_prompts(inputs: DataFrame, context: DataFrame) -> DataFrame:
@@ -123,9 +175,9 @@ def stand_in_analyst() -> Callable[[list[str]], list[str]]:
     return lambda prompts: [summarize(p) for p in prompts]
 
 
-def summarize_leads(prompts: DataFrame, factory: ModelFactory | None = None) -> DataFrame:
+def summarize_leads(prompts: DataFrame, factory: ModelFactory | None = None, answers: Answers | None = None) -> DataFrame:
     """A short summary per lead."""
-    return call_model(prompts, factory or stand_in_analyst).withColumnRenamed("reply", "summary")
+    return _ask(prompts, factory or stand_in_analyst, answers).withColumnRenamed("reply", "summary")
 
 
 def stand_in_strategist() -> Callable[[list[str]], list[str]]:
@@ -140,7 +192,7 @@ def stand_in_strategist() -> Callable[[list[str]], list[str]]:
 
 
 def decide_routes(summaries: DataFrame, inputs: DataFrame,
-                  factory: ModelFactory | None = None) -> DataFrame:
+                  factory: ModelFactory | None = None, answers: Answers | None = None) -> DataFrame:
     """A routing reply per lead, from its summary and the route that its score suggests."""
     joined = summaries.join(inputs.select("lead_id", "company_name", "score"), "lead_id")
     prompt = F.concat(
@@ -151,5 +203,5 @@ def decide_routes(summaries: DataFrame, inputs: DataFrame,
         F.lit("\nRoute by score: "), F.to_json(base_route(F.col("score"))),
         F.lit("\nRoute if urgent: "), F.to_json(base_route(F.lit(100))),
         F.lit("\nSummary: "), F.coalesce("summary", F.lit("")))
-    out = call_model(joined.select("lead_id", prompt.alias("prompt")), factory or stand_in_strategist)
+    out = _ask(joined.select("lead_id", prompt.alias("prompt")), factory or stand_in_strategist, answers)
     return out.withColumnRenamed("reply", "reply_text")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import ustrip
-from leadflow.operators.ranking import global_rank
-from leadflow.operators.scoring import parse_score_reply, score_tier
+from leadflow.operators.ranking import global_rank, where_computed
+from leadflow.operators.scoring import distinct_replies, parse_score_reply, score_tier
+from leadflow.session import stored
 from leadflow.sources.store import latest_per_key
 
 
@@ -141,3 +142,33 @@ def win_model_quality(features: DataFrame, parts: int = 5) -> DataFrame | None:
 
     return judged.agg(F.count("*").alias("leads"), loss(F.col("win_probability")).alias("log_loss"),
                       loss(F.lit(share)).alias("base_log_loss"), F.lit(auc).alias("auc"))
+
+
+def compare_score_models(replies: DataFrame, hot: int = 70) -> DataFrame:
+    """Every two scoring models on the leads that both have scored, each by its latest readable reply.
+
+    Leads are counted by their two scores first; all figures, ranks included, come from those counts.
+    """
+    parsed = parse_score_reply(distinct_replies(replies, "score").where("reply_text is not null"))
+    readable = where_computed(parsed, F.col("p.kind") == "ok").select(
+        "model", "lead_id", "requested_at", "reply_id", F.col("p.llm_score").alias("score"))
+    scores = stored(latest_per_key(readable, ["model", "lead_id"], ["requested_at", "reply_id"]).select("model", "lead_id", "score"))
+    sides = [scores.select("lead_id", F.col("model").alias(f"model_{x}"), F.col("score").alias(x)) for x in "ab"]
+    pair = ["model_a", "model_b"]
+    counts = stored(sides[0].join(sides[1], "lead_id").where("model_a < model_b").groupBy(*pair, "a", "b").agg(F.count("*").alias("n")))
+    ranked = counts
+    for x in "ab":
+        below = Window.partitionBy(*pair).orderBy(x)
+        ranks = counts.groupBy(*pair, x).agg(F.sum("n").alias("same")).select(
+            *pair, x, (F.sum("same").over(below) - (F.col("same") - 1) / 2).alias(f"rank_{x}"))
+        ranked = ranked.join(ranks, [*pair, x])
+    n, a, b = F.col("n"), F.col("a"), F.col("b")
+    middle = (F.sum("n").over(Window.partitionBy(*pair)) + 1) / 2
+    ranked = ranked.withColumns({"off_a": F.col("rank_a") - middle, "off_b": F.col("rank_b") - middle})
+    spread = F.sqrt(F.sum(n * F.col("off_a") ** 2) * F.sum(n * F.col("off_b") ** 2))
+    return ranked.groupBy(*pair).agg(
+        F.sum("n").alias("leads"), (F.sum(n * (b - a)) / F.sum("n")).alias("mean_change"),
+        (F.sum(n * F.abs(b - a)) / F.sum("n")).alias("mean_abs_change"),
+        F.when(spread > 0, F.sum(n * F.col("off_a") * F.col("off_b")) / spread).alias("rank_correlation"),
+        *[F.coalesce(F.sum(F.when(which, n)), F.lit(0)).alias(name) for name, which in (
+            ("hot_both", (a >= hot) & (b >= hot)), ("hot_only_a", (a >= hot) & (b < hot)), ("hot_only_b", (a < hot) & (b >= hot)))])

@@ -156,6 +156,23 @@ def duplicate_leads(spark, tables_dir):
     return H.duplicate_leads(_current(_t(spark, tables_dir)))
 
 
+def merge_duplicate_leads(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return H.merge_duplicates(_current(t), t.score_writes)[0]
+
+
+def stage_durations(spark, tables_dir):
+    return H.stage_durations(_t(spark, tables_dir).crm_leads)
+
+
+def reject_lead_exports(spark, tables_dir):
+    return LD.unreadable_exports(_t(spark, tables_dir).crm_leads)
+
+
+def compare_score_models(spark, tables_dir):
+    return O.compare_score_models(_t(spark, tables_dir).model_replies)
+
+
 def leads_to_rescore(spark, tables_dir):
     t = _t(spark, tables_dir)
     return H.leads_to_rescore(t.crm_leads, t.model_replies, t.call_transcripts, D.parse_threads(t.email_threads))

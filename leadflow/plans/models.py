@@ -69,10 +69,11 @@ def decide_routes(spark: SparkSession, tables_dir: str, factory=None) -> DataFra
 
 def run_pipeline(spark: SparkSession, tables_dir: str, store: TableStore,
                  judge=None, analyst=None, strategist=None, as_of: str = AS_OF,
-                 transport: A.Transport | None = None) -> DataFrame:
+                 transport: A.Transport | None = None, version: str = "1") -> DataFrame:
     """Ingest, index, score, route and act over all leads; returns dispatch results.
 
     Assignments, CRM events and alerts are in their tables afterwards; alerts are posted if a ``transport`` is given.
+    Models are asked only what the ``store`` has no answer to; a new ``version`` asks them everything again.
 
     Stored after each stage that a later stage reads more than once or that
     called a model: raw tables, the chunk index, lead scores, decisions.
@@ -94,7 +95,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, store: TableStore,
 
     leads = LD.scoring_input(raw, as_of)
     prompts = M.scoring_prompts(leads, RT.scoring_context(index, leads, k=5))
-    replies = M.judge_leads(prompts, judge).select(
+    replies = M.judge_leads(prompts, judge, (store, f"judge {version}")).select(
         "lead_id", F.col("reply").alias("reply_text"), "error")
     store.replace(replies, "score_replies")
     scored = SC.score_from_replies(leads, store.read("score_replies"), as_of=as_of)
@@ -104,9 +105,9 @@ def run_pipeline(spark: SparkSession, tables_dir: str, store: TableStore,
     inputs = scores.select("lead_id", "company_name", F.col("final_score").alias("score"),
                            F.coalesce("reasoning", F.lit("")).alias("rep_notes"))
     context = RT.analyst_context(index, inputs.select("lead_id"), k=3)
-    summaries = M.summarize_leads(M.analyst_prompts(inputs, context), analyst)
+    summaries = M.summarize_leads(M.analyst_prompts(inputs, context), analyst, (store, f"analyst {version}"))
     store.replace(summaries, "summaries")
-    routed = M.decide_routes(store.read("summaries"), inputs, strategist)
+    routed = M.decide_routes(store.read("summaries"), inputs, strategist, (store, f"strategist {version}"))
     store.replace(routed, "route_replies")
     rows = (store.read("route_replies").where(F.col("reply_text").isNotNull())
             .join(inputs.select("lead_id", F.col("company_name").alias("_company"),

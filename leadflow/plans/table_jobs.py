@@ -124,6 +124,20 @@ def train_win_model(spark: SparkSession, tables_dir: str, store: TableStore | No
                     "win_probabilities")
 
 
+def merge_duplicate_leads(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replaces ``merged_leads``, and ``merged_lead_ids``, which maps each old lead id to the one kept."""
+    apply_job_conf(spark)
+    store, t = _store(spark, store), Tables(spark, tables_dir)
+    merged, ids = H.merge_duplicates(LD.current_leads(t.crm_leads), t.score_writes)
+    _replace(store, ids, "merged_lead_ids")
+    return _replace(store, merged, "merged_leads")
+
+
+def reject_lead_exports(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replaces ``rejected_lead_exports``."""
+    return _replace(_store(spark, store), jobs.reject_lead_exports(spark, tables_dir), "rejected_lead_exports")
+
+
 def build_chunk_index(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
                       rebuild: bool = False) -> DataFrame:
     """Upserts ``chunk_index`` by chunk id, or replaces it on ``rebuild``. No chunks, no write."""
@@ -259,6 +273,17 @@ def alert_outbox(spark: SparkSession, tables_dir: str, store: TableStore | None
     return _record_alerts(_store(spark, store), messages, transport)
 
 
+def run_single_actions(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Handles requests to flows with one fixed action, in the tables of that action."""
+    apply_job_conf(spark)
+    store, t = _store(spark, store), Tables(spark, tables_dir)
+    requests = stored(A.flow_requests(jobs.accepted_webhook_requests(t)))
+    _upsert(store, A.assign_reps(requests, t.rep_pools), "rep_assignments", "id")
+    _write_events(store, A.crm_events(requests, t.rep_pools))
+    _record_alerts(store, A.alert_messages(requests, t.rep_pools), None)
+    return A.flow_results(requests, t.rep_pools)
+
+
 def webhook_rejects(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replaces ``webhook_rejects``."""
     return _replace(_store(spark, store), jobs.webhook_rejects(spark, tables_dir), "webhook_rejects")

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadflow.schemas import CRM_LEADS
+from leadflow.session import stored
 
 
 def read_leads_csv(spark: SparkSession, path: str, schema=CRM_LEADS,
@@ -24,6 +26,15 @@ def read_leads_csv(spark: SparkSession, path: str, schema=CRM_LEADS,
     return reader.schema(schema).csv(path)
 
 
+def read_leads_csv_checked(spark: SparkSession, path: str, schema=CRM_LEADS) -> tuple[DataFrame, DataFrame]:
+    """A CRM export as (rows, rejects): a line with a value that does not fit its column goes to the rejects as
+    ``raw_line``, instead of losing the value."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    lines = stored(reader.option("columnNameOfCorruptRecord", "raw_line").schema(
+        T.StructType([*schema, T.StructField("raw_line", T.StringType())])).csv(path))
+    return lines.where("raw_line is null").drop("raw_line"), lines.where("raw_line is not null").select("raw_line")
+
+
 def read_text_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """One row per file: ``file_name``, ``content`` (unchanged), ``modified_at``."""
     df = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
