@@ -14,20 +14,49 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadflow.llm.text import column, unpacked, whole_row
 from leadflow.session import stored
 
 
+MAX_BROADCAST = 50_000_000  # bytes; the ranges of more distinct texts are joined by a shuffle
+
+
+def _sorts_as_number(df: DataFrame, name: str) -> bool:
+    """Whether the column is a number, a truth value, a date or a time; others are placed as text."""
+    return isinstance(df.schema[name].dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
 def _number(df: DataFrame, name: str) -> Column:
-    """The column as a double that sorts like it; strings by their first seven bytes."""
-    kind, value = dict(df.dtypes)[name], column(df, name)
-    if kind == "string":
-        first_bytes = F.rpad(F.substring(F.hex(value), 1, 14), 14, "0")
-        return F.conv(first_bytes, 16, 10).cast("double")
+    """The column as a double that sorts like it."""
+    value = column(df, name)
+    if isinstance(df.schema[name].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(value.cast("timestamp")).cast("double")
     return value.cast("double")
 
 
+def _text_ranges(values: DataFrame, n: int, slices: int = 1024) -> DataFrame:
+    """The range, 0 to ``n`` - 1, of each distinct text (column ``text``), so that ranges hold about equally many rows.
+
+    Texts are ranked by the rows of all that sort before them. They are counted in slices of the order first,
+    found from quantiles of their first bytes, so no task sorts all texts.
+    """
+    counts = stored(values.where("text is not null").groupBy("text").count())
+    head = F.conv(F.rpad(F.substring(F.hex("text"), 1, 14), 14, "0"), 16, 10).cast("double")
+    borders = counts.select(F.percentile_approx(head, [i / slices for i in range(1, slices)], 10_000)).first()[0] or []
+    listed = F.array(*map(F.lit, sorted(set(borders)))).cast("array<double>")
+    sliced = counts.withColumn("slice", F.size(F.filter(listed, lambda b: b < head)))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sliced.groupBy("slice").agg(F.sum("count").alias("rows")).select(
+        "slice", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"),
+        F.sum("rows").over(Window.partitionBy()).alias("total"))
+    inside = Window.partitionBy("slice").orderBy("text").rowsBetween(Window.unboundedPreceding, 0)
+    # The middle of a text's own rows counts: a frequent text then takes the range where most of it lies.
+    middle = F.col("start") + F.sum("count").over(inside) - F.col("count") / 2
+    return sliced.join(F.broadcast(starts), "slice").select("text", F.floor(middle * n / F.col("total")).cast("int").alias("range"))
+
+
 def _count_below(borders: list[float], value: Column) -> Column:
     """How many of ``borders`` are under ``value``; null for a null value."""
     listed = F.array(*map(F.lit, borders)).cast("array<double>")
@@ -69,7 +98,8 @@ def assign_shards(docs: DataFrame, dims: list[str], n_shards: int, id_col: str =
                   bits: int = 4, rows_per_run: int = 100_000) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (the place in its shard, gapless from 0).
 
-    ``dims`` names the columns to cluster by; each is cut into ``2**bits`` ranges.
+    ``dims`` names the columns to cluster by; each is cut into ``2**bits`` ranges of about equally many rows.
+    Numbers, truth values, dates and times sort as such, all else as text.
     Shard sizes differ by one row at most. Nulls sort before all values. Rows of one
     cell follow each other by a hash of their id; equal rows take any of their
     places. If there are fewer rows than shards, some shards stay empty.
@@ -81,12 +111,24 @@ def assign_shards(docs: DataFrame, dims: list[str], n_shards: int, id_col: str =
     """
     if bits * len(dims) > 14:
         raise ValueError("the grid would have more than 16384 cells; use fewer columns or bits")
-    base = docs.select(whole_row(docs), column(docs, id_col).alias("id"),
-                       *[_number(docs, d).alias(f"x{i}") for i, d in enumerate(dims)])
+    numeric = [_sorts_as_number(docs, d) for d in dims]
+    base = docs.select(whole_row(docs), column(docs, id_col).alias("id"), *[
+        (_number(docs, d) if is_number else column(docs, d).cast("string")).alias(f"x{i}")
+        for i, (d, is_number) in enumerate(zip(dims, numeric))])
     shares = [k / 2**bits for k in range(1, 2**bits)]
-    borders = base.select(*[F.percentile_approx(f"x{i}", shares, 10_000) for i in range(len(dims))]).first()
-    coords = [F.coalesce(_count_below(cuts or [], F.col(f"x{i}")), F.lit(0)).alias(f"c{i}")
-              for i, cuts in enumerate(borders)]
+    borders = base.select(*[F.percentile_approx(f"x{i}", shares, 10_000) if is_number else F.lit(None)
+                            for i, is_number in enumerate(numeric)]).first()
+    coords = []
+    for i, is_number in enumerate(numeric):
+        if is_number:
+            place = _count_below(borders[i] or [], F.col(f"x{i}"))
+        else:
+            ranges = stored(_text_ranges(docs.select(column(docs, dims[i]).cast("string").alias("text")), 2**bits).select(
+                F.col("text").alias(f"x{i}"), F.col("range").alias(f"r{i}")))
+            size = ranges.agg(F.sum(F.octet_length(f"x{i}") + 50)).first()[0] or 0
+            base = base.join(F.broadcast(ranges) if size < MAX_BROADCAST else ranges, f"x{i}", "left")
+            place = F.col(f"r{i}")
+        coords.append(F.coalesce(place, F.lit(0)).alias(f"c{i}"))
     base = base.select("row", "id", *coords)
     axes = [f"c{i}" for i in range(len(dims))]
     cells = base.groupBy(*axes).agg(F.count("*").alias("n"))

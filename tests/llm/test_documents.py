@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from leadflow.llm.decontaminate import find_benchmark_text
 from leadflow.llm.licences import RULES, scan_licences
 from leadflow.llm.line_dedup import drop_repeated_lines
 from leadflow.llm.quality import fit_importance, judge_quality
-from leadflow.llm.sharding import assign_shards, write_shards
+from leadflow.llm.sharding import _curve, assign_shards, write_shards
 from leadflow.llm.simhash import keep_one_of_each_group, near_duplicate_groups
 
 HEADER = "  This Header stands over many of the pages, É included  "
@@ -251,3 +252,24 @@ def test_shards_are_even_gapless_and_readable(spark, docs, nothing, tmp_path):
     assert back.count() == 1000 and back.select("doc_id").distinct().count() == 1000
     assert assign_shards(docs, ["text", "id"], 4).select("doc_id").count() == len(TEXTS)
     assert assign_shards(nothing, ["text"], 4).count() == 0
+
+
+def test_the_curve_visits_neighbouring_cells(spark):
+    """Each step along the curve changes one coordinate by one, through all cells of the grid."""
+    for axes, bits in ((["x", "y"], 4), (["x", "y", "z"], 3)):
+        grid = spark.range(2 ** (bits * len(axes))).select(
+            *[F.expr(f"cast(shiftright(id, {bits * i}) & {2**bits - 1} as int)").alias(a) for i, a in enumerate(axes)])
+        turned, curve = _curve(axes, bits)
+        cells = [tuple(r)[:-1] for r in sorted(grid.withColumn("turned", turned).select(*axes, curve.alias("at")).collect(), key=lambda r: r.at)]
+        assert len(set(cells)) == 2 ** (bits * len(axes))
+        assert all(sum(abs(a - b) for a, b in zip(p, q)) == 1 for p, q in zip(cells, cells[1:]))
+
+
+def test_a_filter_reads_few_shards(spark):
+    """Sources that begin alike are told apart, as are days; a filter on either column leaves most shards out."""
+    rows = spark.range(6400).selectExpr(
+        "id as doc_id", "concat('common_crawl_', char(97 + cast(id % 8 as int))) as source", "date_add(date'2026-01-01', cast(hash(id) % 365 as int)) as day")
+    got = assign_shards(rows, ["source", "day"], 64)
+    shards = [r.n for r in got.groupBy("source").agg(F.countDistinct("shard").alias("n")).collect()]
+    assert len(shards) == 8 and max(shards) <= 24
+    assert got.where("day between date'2026-03-01' and date'2026-03-05'").select("shard").distinct().count() <= 24
