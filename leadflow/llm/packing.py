@@ -8,6 +8,7 @@ give up the documents of their loose sequences, which are mixed and packed again
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -147,50 +148,56 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset, np.array(free, np.int64)
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = 200_000,
-         rounds: int = 3, loose: float = 0.01) -> DataFrame:
+def left_open(lengths: np.ndarray, free: np.ndarray, capacity: int) -> np.ndarray:
+    """Which sequences of a group should exchange their pieces with other groups.
+
+    If the group needs no more sequences than its lower bound, only the emptiest one may gain from that;
+    otherwise all that are not full.
+    """
+    if len(free) > lower_bound(lengths, capacity):
+        return free > 0
+    return (np.arange(len(free)) == free.argmax()) & (free > 0)
+
+
+def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = 200_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place in the sequence.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``). A sequence
     has no gaps before its last piece. Groups have about ``rows_per_group`` rows whatever
-    the data, so a task's memory is bounded. After each round, a group that has no
-    sequence with more than the share ``loose`` of free places, or that meets its lower
-    bound with one such sequence at most in the last round, is done; the pieces of
-    loose sequences of all others are mixed into fewer groups. Equal rows are packed
-    as different pieces.
+    the data, equal rows included, so a task's memory is bounded.
+
+    A group that meets its lower bound is done but for its emptiest sequence. What is not full in the others
+    is mixed and packed again, until a round saves no sequence or all that is left fits one group.
+    Result columns replace input columns of the same names.
     """
+    columns = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset", "open")]
     done: list[DataFrame] = []
-    rest = stored(pieces)
-    columns = pieces.columns
-    for number in range(rounds):
-        n = rest.count()
-        if not n and number:
-            break
-        groups, last = 1 + n // rows_per_group, number == rounds - 1
-        packed = stored(_pack_groups(rest, columns, number, groups, capacity, 1 if last else loose))
-        done.append(packed.where("not loose").drop("loose"))
-        rest = packed.where("loose").select(*columns)
-        if groups == 1 and number:
-            done.append(packed.where("loose").drop("loose"))
-            break
-    return reduce(DataFrame.unionAll, done)
-
-
-def _pack_groups(rows: DataFrame, columns: list[str], number: int, groups: int, capacity: int,
-                 loose: float) -> DataFrame:
+    rest, before = stored(pieces.select(*columns)), None
+    for number in itertools.count():
+        groups = 1 + rest.count() // rows_per_group
+        packed = stored(_pack_groups(rest, columns, number, groups, capacity))
+        used, open_ = packed.where("offset = 0").agg(F.count("*"), F.count_if("open")).first()
+        if groups == 1 or not open_ or before is not None and used >= before:
+            return reduce(DataFrame.unionAll, [*done, packed.drop("open")])
+        done.append(packed.where("not open").drop("open"))
+        rest, before = packed.where("open").select(*columns), open_
+
+
+def _pack_groups(rows: DataFrame, columns: list[str], number: int, groups: int, capacity: int) -> DataFrame:
+    key = "_".join(["group", *columns])  # longer than any column's name, so it is none of them
+
     def run(table: pa.Table) -> pa.Table:
-        group = table.column("group")[0].as_py()
-        table = table.drop_columns(["group"]).sort_by(
+        group = table.column(key)[0].as_py()
+        table = table.drop_columns([key]).sort_by(
             [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         lengths = table.column("length").to_numpy()
         sequence, offset, free = best_fit_decreasing(lengths, capacity)
-        certified = len(free) == lower_bound(lengths, capacity) and free.sum() < loose * capacity
-        open_ = np.zeros(len(free), bool) if certified else free > loose * capacity
         names = number << 56 | group << 28
-        return (table.append_column("sequence_id", pa.array(names | sequence))
-                .append_column("offset", pa.array(offset)).append_column("loose", pa.array(open_[sequence])))
+        return (table.append_column("sequence_id", pa.array(names | sequence)).append_column("offset", pa.array(offset))
+                .append_column("open", pa.array(left_open(lengths, free, capacity)[sequence])))
 
-    keyed = rows.withColumn("group", F.pmod(F.xxhash64(F.lit(number), *columns), F.lit(groups)))
+    # Rows are dealt by their place in the stored table, which stays the same when a task is repeated.
+    keyed = rows.withColumn(key, F.pmod(F.xxhash64(F.lit(number), F.monotonically_increasing_id()), F.lit(groups)))
     schema = rows.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
-                         F.lit(False).alias("loose")).schema
-    return keyed.groupBy("group").applyInArrow(run, schema)
+                         F.lit(False).alias("open")).schema
+    return keyed.groupBy(key).applyInArrow(run, schema)

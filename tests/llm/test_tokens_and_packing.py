@@ -8,9 +8,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadflow.llm.packing import best_fit_decreasing, lower_bound, pack, tokenize_pieces
+from leadflow.llm.packing import best_fit_decreasing, left_open, lower_bound, pack, tokenize_pieces
 from leadflow.llm.tokens import PrefixCounter, count_tokens
 
 # Made-up texts with special strings, odd white space and characters of several scripts.
@@ -89,3 +90,22 @@ def test_lower_bound_never_exceeds_a_packing(low, high):
     sequence, _, free = best_fit_decreasing(lengths, 100)
     assert np.array_equal(np.bincount(sequence, lengths).astype(int), 100 - free)
     assert -(-lengths.sum() // 100) <= lower_bound(lengths, 100) <= len(free)
+
+
+def test_the_lower_bound_decides_what_is_packed_again(spark):
+    def opened(lengths):
+        lengths = np.array(lengths)
+        free = best_fit_decreasing(lengths, 10)[2]
+        return len(free), left_open(lengths, free, 10).tolist()
+
+    assert opened([7, 7, 7]) == (3, [True, False, False])  # half empty, but no packing is better
+    assert opened([5, 4, 4, 3, 2, 2]) == (3, [True, True, True])  # two would do
+    assert opened([6, 6, 4, 4]) == (2, [False, False])
+    # Groups of about five rows alone need more sequences than all rows together; equal rows are spread over groups.
+    rows = [(i, 0, n, "x") for i, n in enumerate([5, 4, 4, 3, 2, 2] * 40)] + [(900, 0, 5, "x")] * 40
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, group string")
+    found = pack(pieces, 10, rows_per_group=20)
+    assert found.columns == ["doc_id", "piece", "length", "group", "sequence_id", "offset"] and found.count() == len(rows)
+    sequences = found.groupBy("sequence_id").agg(F.sum("length").alias("used"), F.max("offset").alias("last")).collect()
+    total = sum(r[2] for r in rows)
+    assert max(r.used for r in sequences) <= 10 and total / 10 <= len(sequences) <= 1.06 * total / 10
