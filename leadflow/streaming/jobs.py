@@ -49,18 +49,21 @@ def earliest_deliveries(events: DataFrame, redelivered_within: str = "7 days") -
         if state.hasTimedOut:
             state.remove()
             return
-        best = None
+        best, at = None, None
         for rows in batches:
-            row = rows.loc[[rows.received_at.idxmin()]]
-            if best is None or row.received_at.iloc[0] < best.received_at.iloc[0]:
-                best = row
-        at = best.received_at.iloc[0].value // 1000
-        if not state.exists or at < state.get[0]:
+            times = rows["received_at"].to_numpy().astype("datetime64[us]").astype("int64")
+            i = times.argmin()
+            if at is None or times[i] < at:
+                best, at = rows if len(rows) == 1 else rows.iloc[[i]], int(times[i])
+        known = state.get[0] if state.exists else None
+        if known is None or at < known:
+            known = at
             state.update((at,))
-            yield best[["request_id", "received_at", "body", "signature"]]
-        state.setTimeoutTimestamp(max(state.get[0] // 1000, state.getCurrentWatermarkMs()) + keep_ms)
+            yield best
+        state.setTimeoutTimestamp(max(known // 1000, state.getCurrentWatermarkMs()) + keep_ms)
 
-    return (events.withWatermark("received_at", redelivered_within).groupBy("request_id")
+    return (events.select("request_id", "received_at", "body", "signature")
+            .withWatermark("received_at", redelivered_within).groupBy("request_id")
             .applyInPandasWithState(first, DELIVERY, "received_us long", "update", GroupStateTimeout.EventTimeTimeout))
 
 
@@ -89,6 +92,8 @@ def start_webhook_dispatch(spark: SparkSession, tables_dir: str, store: TableSto
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
         validated = stored(A.validate_requests(batch, secret).select(*A.REQUEST_COLUMNS, "body", "signature"))
+        if validated.isEmpty() and store.exists("alert_outbox"):  # only redeliveries, or requests that expired
+            return
         accepted = A.accepted_requests(validated)
         alerts = A.alert_outbox(A.alert_messages(accepted, pools))
         _append_all(store, {
