@@ -2,6 +2,9 @@
 
 Each stage gets the documents that the one before has kept. All but the last return
 the columns of ``documents``; the last returns the packed pieces.
+
+Documents without text are rejected by the first stage. Of repeated rows the near-duplicate stage
+keeps one. Empty tables pass through all stages.
 """
 
 from __future__ import annotations
