@@ -127,7 +127,7 @@ class PrefixCounter:
         return sum(map(self.pieces.__getitem__, PIECES.findall(unit)))
 
     def _units(self, text: str) -> list[str] | None:
-        """Parts whose counts add up to that of the text; None if only the tokenizer can tell."""
+        """Parts whose counts add up to that of the text; None if it has special strings or rare characters."""
         if UNSURE.search(text) or any(s in text for s in self.specials):
             return None
         if IRREGULAR.search(text):
@@ -138,8 +138,20 @@ class PrefixCounter:
     def count(self, text: str) -> int:
         """The number of tokens of the whole text."""
         units = self._units(text)
-        return len(self.tokenizer.encode(text, add_special_tokens=False)) if units is None \
-            else sum(map(self.units.__getitem__, units))
+        if units is not None:
+            return sum(map(self.units.__getitem__, units))
+        if any(s in text for s in self.greedy):
+            return len(self.tokenizer.encode(text, add_special_tokens=False))
+        total = start = 0
+        for special in self.special.finditer(text):
+            total += self._count_plain(text[start:special.start()]) + 1
+            start = special.end()
+        return total + self._count_plain(text[start:])
+
+    def _count_plain(self, text: str) -> int:
+        """The number of tokens of a text without special strings."""
+        shown = UNSURE.sub(lambda m: self.kinds[m[0]], text)
+        return sum(self.pieces[text[found.start():found.end()]] for found in PIECES.finditer(shown))
 
     def _kind(self, character: str) -> str:
         """A letter, digit, symbol or white space that the tokenizer classes like ``character``."""
