@@ -12,17 +12,18 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.text import column, unpacked, whole_row
+from leadflow.session import stored
 
 # ASCII letters and digits in lower case, all bytes of other characters as they are, else a space.
 NORMAL = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 MAX_BLOCK = 8
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 class Patterns:
@@ -111,41 +112,47 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     item without an id finds is hit too, but adds nothing to ``item_ids``.
     Result columns replace input columns of their names.
 
-    Tasks get the benchmark in blocks of about ``max_block_bytes`` of text. A larger
-    benchmark is searched block after block in the same pass over the documents,
-    without a shuffle.
+    The benchmark is searched in blocks of about ``max_block_bytes`` of text, so that
+    neither the driver nor a task ever holds more of it. If there are several, the documents are
+    numbered and stored once; each block is a pass of its own that stores its hits only.
     """
     items = benchmark.select(column(benchmark, item_id_col).cast("string").alias("item"),
                              column(benchmark, item_text_col).cast("binary").alias("text")).dropna(subset=["text"]).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // max_block_bytes
-    df = docs.select(whole_row(docs), column(docs, text_col).cast("binary").alias("text"),
-                     F.lit(0).cast("long").alias("n_words"), F.array().cast("array<struct<start:int,end:int>>")
-                     .alias("spans"), F.array().cast("array<string>").alias("items"))
-    schema = df.schema
+    df = docs.select(whole_row(docs), column(docs, text_col).cast("binary").alias("text"))
 
     def search(df: DataFrame, block: int) -> DataFrame:
+        """The first column of ``df`` with the hits in its second, ``text``."""
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()  # bounded above
-        names, texts = [r.item for r in rows], [bytes(r.text) for r in rows]
+        names, texts, key = [r.item for r in rows], [bytes(r.text) for r in rows], df.columns[0]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matchers = build_patterns(texts, window)
             for batch in batches:
-                counts, spans, found = [], [], []
-                old_spans, old_items = batch.column(3).to_pylist(), batch.column(4).to_pylist()
-                for text, old, known in zip(batch.column(1), old_spans, old_items):
-                    n, hit, numbers = scan(text.as_py(), matchers)
-                    counts.append(n)
-                    spans.append(old + [{"start": a, "end": b} for a, b in hit])
-                    found.append(known + [names[i] for i in numbers if names[i] is not None])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
-                     pa.array(spans, batch.schema.field(3).type), pa.array(found, pa.list_(pa.string()))],
-                    names=batch.schema.names)
-
-        return df.mapInArrow(run, schema)
-
-    df = reduce(search, range(n_blocks), df)
+                results = [scan(text.as_py(), matchers) for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0), pa.array([n for n, _, _ in results], pa.int64()),
+                    pa.array([[{"start": a, "end": b} for a, b in hit] for _, hit, _ in results], SPANS),
+                    pa.array([[names[i] for i in found if names[i] is not None] for _, _, found in results],
+                             pa.list_(pa.string()))], [key, "n_words", "spans", "items"])
+
+        return df.mapInArrow(run, df.select(
+            key, F.lit(0).cast("long").alias("n_words"),
+            F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
+            F.array().cast("array<string>").alias("items")).schema)
+
+    if n_blocks == 1:
+        df = search(df, 0)
+    else:
+        numbered = stored(df.withColumn("number", F.monotonically_increasing_id()))
+        texts = numbered.select("number", "text")
+        found = stored(search(texts, 0))  # has a row for each document; the other passes add to it
+        for block in range(1, n_blocks):
+            found = found.union(stored(search(texts, block).where(F.size("spans") > 0)))
+        found = found.groupBy("number").agg(F.max("n_words").alias("n_words"), *[
+            F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items")])
+        df = numbered.join(found, "number")
     merged = F.aggregate(F.array_sort("spans"), F.array().cast("array<struct<start:int,end:int>>"), _merge)
     hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     df = df.select("row", "n_words", F.explode(F.array(merged)).alias("hit_spans"),
