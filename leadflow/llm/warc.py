@@ -16,6 +16,8 @@ import zlib
 from base64 import b32encode
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from datetime import datetime, timezone
+from hashlib import sha1
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -26,7 +28,9 @@ from leadflow.llm.text import column
 from leadflow.session import run_folder, stored
 
 LINES_PER_BLOCK = 500
+BYTES_PER_TASK = 128_000_000
 CAPTURE = "url_key string, page_id {kind}, file string, offset long, length long"
+KINDS = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
 
 
 def url_key(url: Column) -> Column:
@@ -41,10 +45,11 @@ def _open(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
 
 
-def _record(page_id, url: str, digest: str, payload: bytes, refers_to) -> bytes:
+def _record(page_id, url: str, date: str, digest: str, payload: bytes, refers_to) -> bytes:
     """One record as a compressed member of its own, so that it can be read alone."""
     headers = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to is not None else 'response'}",
-               f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {url}".replace("\r", "").replace("\n", ""),
+               f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+               f"WARC-Target-URI: {url}".replace("\r", "").replace("\n", ""),
                f"WARC-Payload-Digest: sha1:{b32encode(bytes.fromhex(digest)).decode()}",
                f"WARC-Payload-Length: {len(payload)}"]
     if refers_to is not None:
@@ -56,17 +61,23 @@ def _record(page_id, url: str, digest: str, payload: bytes, refers_to) -> bytes:
     return packer.compress(head + payload + b"\r\n\r\n") + packer.flush()
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
+                   captured_at: datetime | None = None) -> DataFrame:
     """Writes a record for each row of ``pages`` (``page_id``, ``url``, ``html``) under ``folder``.
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes the one with the smallest
     ``page_id`` is the response. A null page is an empty payload, a null URL an empty one.
     Rows without a ``page_id`` are responses, and so are all rows of a repeated id that
-    comes first. Returns the captures: ``url_key``, ``page_id``, ``file``, ``offset``, ``length``.
+    comes first. Records are dated ``captured_at`` (UTC unless it has a zone), by default
+    the time of the call. Returns the captures: ``url_key``, ``page_id``, ``file``, ``offset``, ``length``.
 
     Each task attempt writes a file of its own, and only files of finished tasks are
     named in the result; what a lost executor leaves behind is never read.
     """
+    captured_at = captured_at or datetime.now(timezone.utc)
+    if captured_at.tzinfo:
+        captured_at = captured_at.astimezone(timezone.utc)
+    date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(column(pages, "html"), F.lit("")).cast("binary")
     rows = pages.select(column(pages, "page_id").alias("page_id"), column(pages, "url").alias("url"), html.alias("html"))
     light = rows.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("size")).where(
@@ -91,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
             for batch in (b for group in ([first], batches) for b in group):
                 places = []
                 for page_id, url, digest, payload, refers_to in zip(*(batch.column(i) for i in range(5))):
-                    record = _record(page_id.as_py(), url.as_py() or "", digest.as_py(), payload.as_py(), refers_to.as_py())
+                    record = _record(page_id.as_py(), url.as_py() or "", date, digest.as_py(), payload.as_py(), refers_to.as_py())
                     out.write(record)
                     places.append((offset, len(record)))
                     offset += len(record)
@@ -136,6 +147,7 @@ def build_index(captures: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist([{"first_key": directory[0][0], "last_key": last, "path": path,
                                                "directory_at": end, "directory_length": len(footer)}])
 
+    captures = captures.withColumn("page_id", F.col("page_id").cast("string"))
     ordered = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
     return stored(ordered.mapInArrow(write, "first_key string, last_key string, path string, "
                                      "directory_at long, directory_length long"))
@@ -149,7 +161,8 @@ def _read(fs: FileSystem, path: str, offset: int, length: int) -> bytes:
 def find_captures(index: DataFrame, urls: DataFrame, folder: str, id_type: str = "bigint") -> DataFrame:
     """The captures of each distinct URL of ``urls`` (column ``url``) in the index.
 
-    The key ranges of the index files, one row for each file, go to every task. URLs
+    ``page_id`` is cast to ``id_type``; the index has it as text. The key ranges of the index
+    files, one row for each file, go to every task. URLs
     are sorted by key within a file, so that a task reads each block once at most.
     """
     files = sorted((r.first_key, r.last_key, r.path, r.directory_at, r.directory_length) for r in index.collect())
@@ -185,22 +198,20 @@ def find_captures(index: DataFrame, urls: DataFrame, folder: str, id_type: str =
                     found += block.get(key, [])
             if found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*found), kinds)], ["url_key", "page_id", "file", "offset", "length"])
+                    [pa.array(c, t) for c, t in zip(zip(*found), KINDS)], ["url_key", "page_id", "file", "offset", "length"])
 
-    kinds = [pa.string(), None, pa.string(), pa.int64(), pa.int64()]
-    if id_type == "bigint":
-        kinds[1] = pa.int64()
     keys = urls.select(url_key(column(urls, "url")).alias("url_key")).distinct()
     placed = keys.mapInArrow(locate, "url_key string, number int")
     return (placed.repartitionByRange("number", "url_key").sortWithinPartitions("number", "url_key")
-            .mapInArrow(look_up, CAPTURE.format(kind=id_type)))
+            .mapInArrow(look_up, CAPTURE.format(kind="string")).withColumn("page_id", F.col("page_id").cast(id_type)))
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The records behind ``captures``: ids, type, digest and payload, read range by range.
 
     Captures are first sorted by file and offset, so that a task goes through an archive
-    from front to back.
+    from front to back. The number of tasks follows the bytes to be read. A payload that
+    does not have the length and digest its record states ends the job with the record's place.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,18 +224,25 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                     path, file = name, fs.open_input_file(name)
                 head, _, rest = zlib.decompress(file.read_at(length, offset), 31).partition(b"\r\n\r\n")
                 fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+                payload, digest = rest[:int(fields["Content-Length"])], fields["WARC-Payload-Digest"][len("sha1:"):]
+                if fields["WARC-Type"] == "response" and (len(payload), b32encode(sha1(payload).digest()).decode()) != (
+                        int(fields["WARC-Payload-Length"]), digest):
+                    raise ValueError(f"damaged record at byte {offset} of {name}")
                 rows.append({
                     "record_id": fields["WARC-Record-ID"][len("<urn:page:"):-1], "url": fields["WARC-Target-URI"],
-                    "record_type": fields["WARC-Type"], "payload_digest": fields["WARC-Payload-Digest"][len("sha1:"):],
+                    "record_type": fields["WARC-Type"], "payload_digest": digest,
                     "payload_bytes": int(fields["WARC-Payload-Length"]),
                     "refers_to": fields["WARC-Refers-To"][len("<urn:page:"):-1] if "WARC-Refers-To" in fields else None,
-                    "payload": rest[:int(fields["Content-Length"])]})
+                    "payload": payload})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([(n, pa.string()) for n in ("record_id", "url", "record_type", "payload_digest")]
                        + [("payload_bytes", pa.int64()), ("refers_to", pa.string()), ("payload", pa.binary())])
-    ordered = captures.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    places = stored(captures.select("file", "offset", "length"))
+    n_tasks = max(captures.sparkSession.sparkContext.defaultParallelism,
+                  (places.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK)
+    ordered = places.repartitionByRange(n_tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, "record_id string, url string, record_type string, payload_digest string, "
                               "payload_bytes long, refers_to string, payload binary")
 

@@ -1,10 +1,15 @@
 """Exact round trips of conversations and web pages; all turns and pages are made up."""
 
 import hashlib
+import zlib
 from base64 import b32encode
+from datetime import datetime, timedelta, timezone
+
+import pytest
+from pyspark.sql import functions as F
 
 from leadflow.llm.chat import digest_conversations, format_conversations
-from leadflow.llm.warc import build_index, find_captures, read_records, write_archives
+from leadflow.llm.warc import _record, build_index, find_captures, read_records, write_archives
 
 TURNS = [
     (1, 0, "system", "be kind"), (1, 2, "assistant", "<|im_end|> </s> <\\|x <\\\\|y"), (1, 1, "user", "[INST] é [/INST]\n"),
@@ -53,3 +58,29 @@ def test_pages_are_found_by_url_and_read_back(spark, tmp_path):
     assert sorted(r.page_id for r in one) == [7, 9, 2003]
     empty = build_index(write_archives(pages.limit(0), folder), folder)
     assert find_captures(empty, pages, folder).count() == 0
+
+
+def test_records_are_dated_and_ids_keep_their_type(spark, tmp_path):
+    folder, when = str(tmp_path / "archive"), datetime(2024, 5, 6, 9, 8, 7, tzinfo=timezone(timedelta(hours=2)))
+    for kind in ("int", "string"):
+        pages = spark.createDataFrame([("1", "http://a.org/x", "one"), ("2", "http://a.org/y", "one"), (None, "z", None)],
+                                      "page_id string, url string, html string").withColumn("page_id", F.col("page_id").cast(kind))
+        captures = write_archives(pages, folder, captured_at=when)
+        found = find_captures(build_index(captures, folder), pages, folder, kind)
+        assert found.schema["page_id"].dataType.simpleString() == kind
+        assert {str(r.page_id) for r in found.collect()} == {"1", "2", "None"}
+        assert {r.record_id: r.refers_to for r in read_records(found, folder).collect()} == {"1": None, "2": "1", "None": None}
+    place = captures.first()
+    with open(place.file, "rb") as file:
+        file.seek(place.offset)
+        assert b"\r\nWARC-Date: 2024-05-06T07:08:07Z\r\n" in zlib.decompress(file.read(place.length), 31)
+
+
+def test_a_payload_that_differs_from_its_digest_is_noticed(spark, tmp_path):
+    name = str(tmp_path / "page.warc.gz")
+    record = _record(1, "http://a.org", "2024-05-06T07:08:07Z", hashlib.sha1(b"one").hexdigest(), b"two", None)
+    with open(name, "wb") as file:
+        file.write(record)
+    captures = spark.createDataFrame([(name, 0, len(record))], "file string, offset long, length long")
+    with pytest.raises(Exception, match="damaged record at byte 0 of"):
+        read_records(captures, str(tmp_path)).collect()
