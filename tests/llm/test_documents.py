@@ -182,6 +182,7 @@ modification, are permitted provided that the following conditions are met:
    this list of conditions and the following disclaimer in the documentation
    and/or other materials provided with the distribution.
 """
+LESSER = GPL.replace("GNU General", "GNU {3} General").format(";", ";", "{1}", "{0}")
 CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License."
 HEADERS = [
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
@@ -221,6 +222,12 @@ file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
     ("CC-BY-SA-4.0", CREATIVE_COMMONS.format("Attribution-ShareAlike")),
     ("CC-BY-NC-4.0", CREATIVE_COMMONS.format("Attribution-NonCommercial")),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("LGPL-2.1-or-later", LESSER.format("Lesser", "2.1")), ("LGPL-3.0-or-later", LESSER.format("Lesser", "3")),
+    ("AGPL-3.0-or-later", LESSER.format("Affero", "3")),
+    ("LGPL-2.1-only", "Released under the GNU Lesser General Public License, version 2.1 only."),
+    ("LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-only"), ("AGPL-3.0-only", "SPDX-License-Identifier: AGPL-3.0-only"),
+    ("CC0-1.0", """To the extent possible under law, the person who associated CC0 with
+this work has waived all copyright and related or neighboring rights to this work."""),
 ]
 
 
@@ -238,6 +245,29 @@ def test_every_licence_is_found_by_its_standard_header(spark):
             or r.unmatched_sentences] == []
 
 
+def test_licences_are_found_by_their_names_in_grants(spark):
+    endorse = BSD + """
+3. Neither the name of Example Boats Ltd. nor the names of its contributors may be used to endorse
+   or promote products derived from this software without specific prior written permission."""
+    cases = [
+        (endorse.replace("Ltd.", "Ltd"), ["BSD-3-Clause"]), (endorse, ["BSD-3-Clause"]),
+        ("// SPDX-License-Identifier: MIT\n// Copyright (c) 2020 A. Holder\nint x;", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause)", ["BSD-3-Clause", "GPL-2.0-or-later"]),
+        ("/* SPDX-License-Identifier: GPL-2.0 */", ["GPL-2.0-only"]),
+        ("Boats is distributed under the terms of the MIT license, see LICENSE for more.", ["MIT"]),
+        ("All of it is available under the Apache License 2.0.", ["Apache-2.0"]),
+        ("Licensed under either of the Apache License, Version 2.0 or the MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("You may modify it under the terms of the GNU GPL v3 or later.", ["GPL-3.0-or-later"]),
+        ("This file is not licensed under the MIT license.", []), ("It isn't released under the Apache License 2.0.", []),
+        ("We never released under the GPLv3; ask us.", []), ("The MIT license is short.", []),
+        ("Licensed under the mitigation plan.", []), ("licensed under " * 20_000, []),
+        ("Released under the MIT license or " * 3_000, ["MIT"]), ("SPDX-License-Identifier:", []),
+    ]
+    found = scan_licences(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "n int, text string"))
+    got = {r.n: r.licences for r in found.collect()}
+    assert [(t[:200], got[i], want) for i, (t, want) in enumerate(cases) if got[i] != want] == []
+
+
 def test_shards_are_even_gapless_and_readable(spark, docs, nothing, tmp_path):
     rows = spark.range(1000).selectExpr("id as doc_id", "if(id % 3 = 0, 'hot', concat('s', id % 7)) as source",
                                         "if(id = 5, null, id * id) as size")
