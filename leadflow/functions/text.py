@@ -13,6 +13,8 @@ UNICODE_SPACES = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
 # The same set as a Java regex character class.
 WS_CLASS = (r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
             r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+# White space within a line.
+INLINE_WS = WS_CLASS.replace(r"\n", "")
 
 # HTML entities decoded after tags are removed, in this order, each once.
 HTML_ENTITIES = [("&#39;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&"),

@@ -38,11 +38,14 @@ BUYING_INTENT_QUERY = "lead context signals buying intent objections sentiment"
 NO_SCORING_CONTEXT = "  No transcript or context available for this lead."
 
 
+def tokens(text: Column) -> Column:
+    """The runs of letters and digits of a text, in lower case."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), F.lit(0))
+
+
 def token_buckets(text: Column, dim: int = DIM) -> Column:
     """Bucket of each token: first 8 hex digits of its MD5, as unsigned int, mod dim."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))),
-                                  F.lit(TOKEN_PATTERN), F.lit(0))
-    return F.transform(tokens, lambda w: F.pmod(
+    return F.transform(tokens(text), lambda w: F.pmod(
         F.conv(F.substr(F.md5(w), F.lit(1), F.lit(8)), 16, 10).cast("bigint"),
         F.lit(dim)).cast("int"))
 

@@ -509,6 +509,18 @@ def lead_timeline(spark, tables_dir):
                            *_handled_requests(t))
 
 
+def unanswered_threads(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return D.unanswered_threads(D.parse_threads(t.email_threads),
+                                A.assign_reps(accepted_webhook_requests(t), t.rep_pools))
+
+
+def link_documents_to_leads(spark, tables_dir):
+    """Each loaded document with the lead that its best clue names."""
+    t = _t(spark, tables_dir)
+    return D.link_documents(documents(t), D.parse_threads(t.email_threads), _current(t))
+
+
 def webhook_dispatch_batch(spark, tables_dir):
     """Batch form of the webhook stream's result (same rows, one pass)."""
     return A.action_results(accepted_webhook_requests(_t(spark, tables_dir)))

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from leadflow import AS_OF
 from leadflow.operators import actions as A
+from leadflow.operators import calls as C
+from leadflow.operators import documents as D
 from leadflow.operators import history as H
 from leadflow.operators import leads as LD
 from leadflow.operators import outcomes as O
+from leadflow.operators import retrieval as RT
 from leadflow.operators import routing as RO
 from leadflow.plans import jobs
 from leadflow.session import apply_job_conf, run_folder, stored
@@ -153,6 +156,24 @@ def build_chunk_index(spark: SparkSession, tables_dir: str, store: TableStore |
     return store.read("chunk_index")
 
 
+def link_documents_to_leads(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replaces ``document_leads`` and upserts the linked documents' chunks, with their leads, in ``chunk_index``."""
+    store = _store(spark, store)
+    linked = stored(jobs.link_documents_to_leads(spark, tables_dir))
+    chunks = RT.embed_chunks(D.transcript_chunks(linked.where("clue is not null")))
+    store.upsert(stored(chunks.dropDuplicates(["id"])), "chunk_index", "id")
+    _report_by(linked, "document_leads", "clue")
+    return _replace(store, linked.select("filename", "lead_id", "clue"), "document_leads")
+
+
+def measure_call_talk(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replaces ``call_turns``, one row per turn, and returns how much each speaker of a call says."""
+    apply_job_conf(spark)
+    turns = C.call_turns(Tables(spark, tables_dir).call_transcripts)
+    return C.talk_shares(_replace(_store(spark, store), turns, "call_turns")).select(
+        "file_name", "speaker", "lead_id", "turns", "words", "longest_turn", "word_share")
+
+
 # ---- scores ----------------------------------------------------------------------
 
 def score_leads_batch(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
