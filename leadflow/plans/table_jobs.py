@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from leadflow import AS_OF
 from leadflow.operators import actions as A
 from leadflow.operators import calls as C
 from leadflow.operators import documents as D
+from leadflow.operators import erasure as E
 from leadflow.operators import history as H
 from leadflow.operators import leads as LD
 from leadflow.operators import outcomes as O
@@ -166,6 +168,28 @@ def link_documents_to_leads(spark: SparkSession, tables_dir: str, store: TableSt
     return _replace(store, linked.select("filename", "lead_id", "clue"), "document_leads")
 
 
+def erase_leads(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                requested: DataFrame | None = None) -> DataFrame:
+    """Writes every input table anew without the rows of the ``requested`` leads (``lead_id`` as text).
+
+    By default these are the disqualified ones. Rows that name no lead stay and are listed in
+    ``unknown_<table>`` for review. Returns ``erasures``: each table's rows before, erased and unknown.
+    The input files and earlier versions of the tables still hold the rows until you remove them.
+    """
+    apply_job_conf(spark)
+    store, t = _store(spark, store), Tables(spark, tables_dir)
+    requested = stored(E.disqualified_leads(t.crm_leads) if requested is None else requested)
+    counts = []
+    for name in E.ERASABLE_TABLES:
+        marked = stored(E.mark_rows(getattr(t, name), name, requested))
+        store.replace(marked.where("fate != 'erased'").drop("fate"), name)
+        store.replace(marked.where("fate = 'unknown'").drop("fate"), f"unknown_{name}")
+        counts.append(marked.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"),
+                                 F.count_if(F.col("fate") == "erased").alias("erased"),
+                                 F.count_if(F.col("fate") == "unknown").alias("unknown")))
+    return _replace(store, reduce(DataFrame.unionByName, counts), "erasures")
+
+
 def measure_call_talk(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replaces ``call_turns``, one row per turn, and returns how much each speaker of a call says."""
     apply_job_conf(spark)
