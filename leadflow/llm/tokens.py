@@ -195,17 +195,21 @@ class PrefixCounter:
             before += table[-1]
         return counts
 
-    def fitting(self, text: str, budget: int) -> int:
-        """How many characters the longest prefix of at most ``budget`` tokens has."""
+    def measure(self, text: str, budget: int) -> tuple[int, int]:
+        """The number of tokens of the text, and of characters in its longest prefix of at most ``budget`` tokens."""
         units = self._units(text)
-        if units is None or IRREGULAR.search(text):
-            return max(k for k, n in enumerate(self.prefixes(text)) if n <= budget)
+        counts = None if units is None else [*map(self.units.__getitem__, units)]
+        total = self.count(text) if counts is None else sum(counts)
+        if total <= budget:
+            return total, len(text)
+        if counts is None or IRREGULAR.search(text):
+            return total, max(k for k, n in enumerate(self.prefixes(text)) if n <= budget)
         at = used = 0
-        for unit, total in zip(units, accumulate(map(self.units.__getitem__, units))):
-            if total > budget:
-                return at + max(k for k, n in enumerate(self.prefixes(unit)) if used + n <= budget)
-            at, used = at + len(unit), total
-        return at
+        for unit, with_it in zip(units, accumulate(counts)):
+            if with_it > budget:
+                break
+            at, used = at + len(unit), with_it
+        return total, at + max(k for k, n in enumerate(self.prefixes(unit)) if used + n <= budget)
 
 
 @lru_cache(maxsize=2)
@@ -230,9 +234,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int, text_col: st
         for batch in batches:
             counts, fits = [], []
             for value in batch.column(1):
-                text = value.as_py() or ""
-                counts.append(counter.count(text))
-                fits.append(len(text) if counts[-1] <= budget else counter.fitting(text, budget))
+                count, fit = counter.measure(value.as_py() or "", budget)
+                counts.append(count)
+                fits.append(fit)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(fits, pa.int64())],
                 ["row", "n_bytes", "n_tokens", "fit_chars"])

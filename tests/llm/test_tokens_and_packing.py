@@ -47,7 +47,7 @@ def test_every_prefix_is_counted_as_if_it_stood_alone():
         assert counter.prefixes(text) == want
         assert counter.count(text) == want[-1]
         budget = chosen.randint(0, 12)
-        assert counter.fitting(text, budget) == max(k for k, n in enumerate(want) if n <= budget)
+        assert counter.measure(text, budget) == (want[-1], max(k for k, n in enumerate(want) if n <= budget))
 
 
 def test_long_texts_with_rare_characters_are_not_encoded_prefix_by_prefix():
@@ -55,8 +55,8 @@ def test_long_texts_with_rare_characters_are_not_encoded_prefix_by_prefix():
         counter = PrefixCounter(file.read())
     text = "Σίσυφος שלום नमस्ते  สวัสดี<|endoftext|> the boat " * 1000
     tokenizer, counter.tokenizer = counter.tokenizer, SimpleNamespace(pre_tokenizer=counter.tokenizer.pre_tokenizer)
-    fits = counter.fitting(text, 1024)
-    assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False))
+    total, fits = counter.measure(text, 1024)
+    assert total == len(tokenizer.encode(text, add_special_tokens=False))
     counts = [len(tokenizer.encode(text[:k], add_special_tokens=False)) for k in range(fits, fits + 100)]
     assert counts[0] <= 1024 < min(counts[1:])
 
