@@ -1,12 +1,13 @@
 """Streaming jobs: webhook dispatch and live score upkeep.
 
 Both read their log as a file stream; the checkpoint records which files were consumed,
-so a restart neither skips nor repeats input.
+so a restart neither skips nor repeats input. A batch takes files up to a number of bytes, as
+each has a fixed cost: a log of many small files needs few batches.
 
-* Webhooks: the stream's own state holds the earliest delivery of each request, for as
-  long as it may be delivered again. Only requests that are new, or turn out to have
-  been delivered earlier, go on to the actions, whose rows are appended. A batch costs what
-  its own requests cost, however long the history.
+* Webhooks: a table of deliveries tells which requests were handled. Only requests that are
+  new, or turn out to have been delivered earlier, go on to the actions, whose rows are
+  appended. Of the history, a batch reads the ids and times of requests that may be
+  delivered again.
 * Score replies: each batch upserts the latest reply and the score of its leads.
 """
 
@@ -15,7 +16,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from leadflow import AS_OF
 from leadflow.operators import actions as A
@@ -28,43 +28,29 @@ from leadflow.sources.store import TableStore, latest_per_key
 from leadflow.sources.tables import read_table
 
 
+BATCH_BYTES = 1 << 30
+
+
 def _stream(spark: SparkSession, tables_dir: str, table: str, schema) -> DataFrame:
     """A table as a file stream, whether it is one file or a folder of part files."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]"))
 
 
-DELIVERY = "request_id string, received_at timestamp, body string, signature string"
-
+def not_delivered_before(requests: DataFrame, deliveries: DataFrame, redelivered_within: str = "7 days") -> DataFrame:
+    """The requests that ``deliveries`` lacks, or has only with a later time.
 
-def earliest_deliveries(events: DataFrame, redelivered_within: str = "7 days") -> DataFrame:
-    """Each request when it first arrives, and again if a delivery made earlier arrives later.
-
-    Requests are remembered until the stream is past ``redelivered_within`` after their delivery; events
-    that arrive later than that are dropped.
+    Requests that came more than ``redelivered_within`` before the last delivery are dropped. Of the deliveries,
+    only those up to twice as old are read, as no older one can be repeated.
     """
-    keep_ms = int(pd.Timedelta(redelivered_within).total_seconds() * 1000)
-
-    def first(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best, at = None, None
-        for rows in batches:
-            times = rows["received_at"].to_numpy().astype("datetime64[us]").astype("int64")
-            i = times.argmin()
-            if at is None or times[i] < at:
-                best, at = rows if len(rows) == 1 else rows.iloc[[i]], int(times[i])
-        known = state.get[0] if state.exists else None
-        if known is None or at < known:
-            known = at
-            state.update((at,))
-            yield best
-        state.setTimeoutTimestamp(max(known // 1000, state.getCurrentWatermarkMs()) + keep_ms)
-
-    return (events.select("request_id", "received_at", "body", "signature")
-            .withWatermark("received_at", redelivered_within).groupBy("request_id")
-            .applyInPandasWithState(first, DELIVERY, "received_us long", "update", GroupStateTimeout.EventTimeTimeout))
+    last = deliveries.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    if last is None:
+        return requests
+    keep = int(pd.Timedelta(redelivered_within).total_seconds() * 1_000_000)
+    known = (deliveries.where(F.col("received_at") >= F.timestamp_micros(F.lit(last - 2 * keep)))
+             .groupBy("request_id").agg(F.min("received_at").alias("_known")))
+    return (requests.where(F.col("received_at") >= F.timestamp_micros(F.lit(last - keep))).join(known, "request_id", "left")
+            .where(F.col("_known").isNull() | (F.col("received_at") < F.col("_known"))).drop("_known"))
 
 
 def _append_all(store: TableStore, tables: dict[str, DataFrame], writer: str, batch: int) -> None:
@@ -89,15 +75,19 @@ def start_webhook_dispatch(spark: SparkSession, tables_dir: str, store: TableSto
 
     Appends each batch's requests to ``webhook_rejects`` or ``webhook_results``, and what they ask for
     to ``rep_assignments``, ``crm_events`` and ``alert_outbox``. :func:`dispatched` reads these tables.
+    ``webhook_deliveries`` comes last: requests count as handled once all else is written.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
-        validated = stored(A.validate_requests(batch, secret).select(*A.REQUEST_COLUMNS, "body", "signature"))
-        if validated.isEmpty() and store.exists("alert_outbox"):  # only redeliveries, or requests that expired
+        validated = A.validate_requests(batch, secret).select(*A.REQUEST_COLUMNS, "body", "signature")
+        resumed = store.exists("webhook_deliveries")
+        if resumed:
+            validated = not_delivered_before(validated, store.read("webhook_deliveries"), redelivered_within)
+        validated = stored(validated)
+        if resumed and validated.isEmpty():  # only redeliveries, or requests that expired
             return
         accepted = A.accepted_requests(validated)
         alerts = A.alert_outbox(A.alert_messages(accepted, pools))
         _append_all(store, {
-            "webhook_deliveries": validated.select("request_id", "received_at"),
             "webhook_rejects": A.webhook_rejects(validated),
             "webhook_results": A.action_results(accepted),
             "rep_assignments": A.assignments(accepted, pools),
@@ -105,9 +95,9 @@ def start_webhook_dispatch(spark: SparkSession, tables_dir: str, store: TableSto
             "alert_outbox": alerts.join(accepted.select(
                 F.concat(F.lit("alert_"), "request_id").alias("alert_id"), "request_id", "received_at"), "alert_id"),
         }, checkpoint, epoch_id)
+        store.append(validated.select("request_id", "received_at"), "webhook_deliveries", checkpoint, epoch_id)
 
-    events = earliest_deliveries(_stream(spark, tables_dir, "webhook_events", WEBHOOK_EVENTS), redelivered_within)
-    return (events.writeStream.outputMode("update").foreachBatch(process)
+    return (_stream(spark, tables_dir, "webhook_events", WEBHOOK_EVENTS).writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -65,6 +65,24 @@ def test_webhook_stream_takes_late_repeated_and_replayed_events(spark, tmp_path,
         assert _sorted(S.dispatched(store, name), batch.columns) == _sorted(batch, batch.columns), name
 
 
+def test_a_log_of_many_small_files_is_read_in_one_batch(spark, tmp_path):
+    data_dir, tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path / "tables"
+    read_table(spark, data_dir, "rep_pools").write.parquet(str(tables / "rep_pools.parquet"))
+    read_table(spark, data_dir, "webhook_events").repartition(5).write.parquet(str(tables / "webhook_events.parquet"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    _dispatch(spark, str(tables), store, str(tmp_path / "ckpt"))
+    assert len(store.files("webhook_results")) == 1
+    assert _sorted(S.dispatched(store, "webhook_results"), RESULT) == _sorted(jobs.webhook_dispatch_batch(spark, data_dir), RESULT)
+
+
+def test_requests_are_remembered_while_they_may_be_delivered_again(spark):
+    rows = lambda *r: spark.createDataFrame(r, "request_id string, at string").select("request_id", F.to_timestamp("at").alias("received_at"))
+    before = rows(("a", "2026-03-01"), ("b", "2026-03-09"), ("c", "2026-03-10"))
+    arrived = rows(("a", "2026-03-09"), ("b", "2026-03-08"), ("c", "2026-03-10"), ("d", "2026-03-04"), ("e", "2026-03-02"))
+    got = S.not_delivered_before(arrived, before, "7 days")
+    assert sorted(r.request_id for r in got.collect()) == ["b", "d"]
+
+
 def test_score_stream_equals_batch(spark, data_dir):
     streamed = S.score_reply_stream(spark, data_dir)
     batch = jobs.score_leads_batch(spark, data_dir)
