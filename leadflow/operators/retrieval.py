@@ -238,21 +238,26 @@ def approx_search(index: DataFrame, path: str, queries: DataFrame, k: int = 5, c
 
 
 def search_by_lead(index: DataFrame, queries: DataFrame, k: int = 5,
-                   dim: int = DIM, spread: int = 16) -> DataFrame:
+                   dim: int = DIM, spread: int = 16, busy_from: int = 1_000) -> DataFrame:
     """The ``k`` closest chunks among each lead's own chunks.
 
     ``queries`` has ``lead_id`` and ``query_text`` (one per lead). Returns
     lead_id, rank, chunk_id, score, text.
 
-    The chunks of a lead are dealt over ``spread`` groups, each with a copy of the lead's small query.
-    The best of each group are ranked again, so a lead with a third of all chunks keeps many tasks busy.
+    The chunks of a lead that has ``busy_from`` or more are dealt over ``spread`` groups, each with a copy of the
+    lead's query. The best of each group are ranked again, so a lead with a third of all chunks keeps many tasks busy.
+    Queries are never gathered in one place: their token lists take far more memory than the leads' stored texts.
     """
-    qb = token_buckets(F.col("query_text"), dim)
-    q = queries.select("lead_id", qb.alias("qb")).withColumn("qnorm", query_norm(F.col("qb"))).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    c = index.select(F.col("id").alias("chunk_id"), "lead_id", "embedding", "text",
-                     F.pmod(F.hash("id"), F.lit(spread)).alias("part"))
-    scored = c.join(q, ["lead_id", "part"]).select(
+    own = index.where(F.col("lead_id").isNotNull())
+    # At most one lead for every busy_from chunks.
+    busy = F.broadcast(own.groupBy("lead_id").count().where(F.col("count") >= busy_from).select("lead_id", F.lit(spread).alias("groups")))
+    groups = F.coalesce("groups", F.lit(1))
+    q = queries.join(busy, "lead_id", "left").select(
+        "lead_id", token_buckets(F.col("query_text"), dim).alias("qb"), groups.alias("groups")).select(
+        "lead_id", "qb", query_norm(F.col("qb")).alias("qnorm"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
+    c = own.join(busy, "lead_id", "left").select(
+        F.col("id").alias("chunk_id"), "lead_id", "embedding", "text", F.pmod(F.hash("id"), groups).alias("part"))
+    scored = c.join(q.hint("shuffle_hash"), ["lead_id", "part"]).select(
         "lead_id", "part", "chunk_id", "text",
         cosine(dot_with_buckets(F.col("embedding"), F.col("qb")), F.col("qnorm"),
                vector_norm(F.col("embedding"))).alias("score"))

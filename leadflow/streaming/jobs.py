@@ -138,7 +138,10 @@ def start_score_stream(spark: SparkSession, tables_dir: str, store: TableStore,
     reply_id) among the stored and the arriving ones, and scores the leads of the
     batch from it. A batch that is repeated after a failure scores them again, so no
     reply is lost between the two writes; ``lead_scores`` is upserted by lead_id.
+    ``leads`` are worked out once, at the start.
     """
+    leads = stored(leads)
+
     def process(batch: DataFrame, epoch_id: int) -> None:
         arrived = SC.latest_reply_per_lead(batch, "score")
         store.upsert(arrived, "score_replies", "lead_id", ["requested_at", "reply_id"], keep_newer=True)
