@@ -2,7 +2,7 @@
 
 The default encoder counts word tokens into ``dim`` MD5 buckets. Tokenising and
 hashing run in the JVM; only the final bucket count (``numpy.bincount``) runs in
-an Arrow-batched pandas UDF.
+Python, over whole Arrow batches.
 
 A lead's query needs no dense vector: with ``qb`` its list of token buckets (repeats
 kept), ``q . c = sum(c[b] for b in qb)`` and ``|q|^2`` counts bucket collisions
@@ -24,6 +24,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,12 +52,11 @@ def token_buckets(text: Column, dim: int = DIM) -> Column:
 
 
 def _bincount_udf(dim: int):
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def bincount(buckets: pd.Series) -> pd.Series:
-        empty = np.zeros(dim, dtype=np.float32)
-        return pd.Series([
-            np.bincount(np.asarray(b, dtype=np.int64), minlength=dim).astype(np.float32)
-            if b is not None and len(b) else empty for b in buckets])
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def bincount(buckets: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(buckets)), pc.fill_null(pc.list_value_length(buckets), 0))
+        counts = np.bincount(rows * dim + buckets.flatten().to_numpy(), minlength=len(buckets) * dim)
+        return pa.ListArray.from_arrays(np.arange(len(buckets) + 1, dtype=np.int32) * dim, counts.astype(np.float32))
     return bincount
 
 
@@ -123,6 +123,17 @@ def hit_order() -> list[Column]:
 HITS = "query_id int, chunk_id string, lead_id string, source string, score double"
 
 
+def _vectors(column: pa.Array, dim: int) -> np.ndarray:
+    """A matrix with a row for each vector, whether they are lists or written by :func:`write_cells`."""
+    if not pa.types.is_struct(column.type):
+        return np.asarray(column.flatten(), np.float64).reshape(len(column), dim)
+    places, values = column.flatten()
+    rows = np.repeat(np.arange(len(column)), pc.binary_length(places).to_numpy() // 4)
+    matrix = np.zeros((len(column), dim))
+    matrix[rows, np.frombuffer(b"".join(places.to_pylist()), np.int32)] = np.frombuffer(b"".join(values.to_pylist()), np.float32)
+    return matrix
+
+
 def _best_hits(ids: list[int], vectors: np.ndarray, k: int):
     """Finds the best ``k`` chunks of a task for each query, by one matrix product for each batch of chunks."""
     query_norms = np.linalg.norm(vectors, axis=1)[:, None]
@@ -132,7 +143,7 @@ def _best_hits(ids: list[int], vectors: np.ndarray, k: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            chunks = np.asarray(batch.column(3).flatten(), np.float64).reshape(batch.num_rows, -1)
+            chunks = _vectors(batch.column(3), vectors.shape[1])
             norms = query_norms * np.linalg.norm(chunks, axis=1)
             scores = np.round(np.divide(vectors @ chunks.T, norms, out=np.zeros_like(norms), where=norms > 0), 9)
             order = np.argsort(np.array(batch.column(0).to_pylist(), object), kind="stable")
@@ -197,15 +208,43 @@ def strongest(vector: Column, n: int) -> Column:
     return F.transform(F.slice(F.array_sort(parts), 1, n), lambda p: p["cell"])
 
 
+CELLS = "id string, lead_id string, source string, embedding struct<places: binary, values: binary>, cells array<int>"
+
+
+def _with_cells(cells_per_chunk: int):
+    """Finds the cells of each chunk as :func:`strongest` does, and keeps only the non-zero components of its vector."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            vectors = np.asarray(batch.column(3).flatten(), np.float32).reshape(n, -1)
+            rows, places = np.nonzero(vectors)
+            values = vectors[rows, places]
+            ends = np.append(0, np.cumsum(np.bincount(rows, minlength=n)))
+            packed = [pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(x)])
+                      for x in (places.astype(np.int32), values)]
+            cells = np.where(values < 0, -1, 1) * (places + 1)
+            order = np.lexsort((cells, -np.abs(values), rows))
+            best = order[np.arange(len(order)) - ends[rows] < cells_per_chunk]
+            cells = pa.ListArray.from_arrays(
+                np.append(0, np.cumsum(np.bincount(rows[best], minlength=n))).astype(np.int32), cells[best].astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.StructArray.from_arrays(packed, ["places", "values"]), cells],
+                ["id", "lead_id", "source", "embedding", "cells"])
+    return find
+
+
 def write_cells(index: DataFrame, path: str, cells_per_chunk: int = 10) -> None:
     """Lays the index out in cells, one folder each, for :func:`approx_search`.
 
     A chunk lies in the cell of each of its strongest components. Cells that many chunks share
-    are split over files. Chunks with an all-zero vector lie in cell 0.
+    are split over files. Chunks with an all-zero vector lie in cell 0. As a chunk is written
+    several times, its vector takes the space of its non-zero components only.
     """
-    cells = strongest(F.col("embedding"), cells_per_chunk)
-    (index.select("id", "lead_id", "source", "embedding", F.explode(
-        F.when(F.size(cells) > 0, cells).otherwise(F.array(F.lit(0)))).alias("cell"))
+    chunks = index.select("id", "lead_id", "source", "embedding").mapInArrow(_with_cells(cells_per_chunk), CELLS)
+    (chunks.select("id", "lead_id", "source", "embedding", F.explode(
+        F.when(F.size("cells") > 0, F.col("cells")).otherwise(F.array(F.lit(0)))).alias("cell"))
      .hint("rebalance", "cell").write.partitionBy("cell").parquet(path))
 
 

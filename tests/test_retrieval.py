@@ -98,3 +98,15 @@ def test_chunks_of_one_lead_are_spread_over_tasks(spark):
     assert got == sorted(map(tuple, RT.search_by_lead(index, queries, k=5, spread=1).collect())) and len(got) == 10
     plan = RT.search_by_lead(index, queries)._jdf.queryExecution().toString()
     assert re.search(r"hashpartitioning\(lead_id#\d+, part#\d+", plan)
+
+
+def test_cells_hold_the_strongest_components_and_only_what_is_not_zero(spark, tmp_path):
+    vectors = [("a", [0.0, 3.0, -3.0, 1.0]), ("b", [0.5, 0.0, 0.0, -2.0]), ("c", [0.0] * 4)]
+    index = spark.createDataFrame([(i, "1", "note", v) for i, v in vectors],
+                                  "id string, lead_id string, source string, embedding array<float>")
+    RT.write_cells(index, str(tmp_path / "cells"), cells_per_chunk=2)
+    laid_out = spark.read.parquet(str(tmp_path / "cells"))
+    assert sorted((r.id, r.cell) for r in laid_out.collect()) == [("a", -3), ("a", 2), ("b", -4), ("b", 1), ("c", 0)]
+    assert {r.id: len(r.embedding["values"]) // 4 for r in laid_out.collect()} == {"a": 3, "b": 2, "c": 0}
+    wanted = index.select("id", F.explode(RT.strongest(F.col("embedding"), 2)).alias("cell")).collect()
+    assert sorted(map(tuple, wanted)) == [("a", -3), ("a", 2), ("b", -4), ("b", 1)]
