@@ -104,3 +104,12 @@ def test_score_stream_survives_a_failure_between_its_writes(spark, data_dir, tmp
     S.start_score_stream(spark, str(tables), store, ckpt, leads).awaitTermination()
     cols = ["lead_id", "llm_score", "final_score", "tier"]
     assert _sorted(store.read("lead_scores"), cols) == _sorted(jobs.score_leads_batch(spark, data_dir), cols)
+
+
+def test_a_reply_log_of_many_small_files_is_stored_once(spark, data_dir, tmp_path):
+    tables = tmp_path / "tables"
+    read_table(spark, data_dir, "model_replies").repartition(5).write.parquet(str(tables / "model_replies.parquet"))
+    leads = S.LD.scoring_input(S.LD.current_leads(read_table(spark, data_dir, "crm_leads")), S.AS_OF)
+    store = TableStore(spark, str(tmp_path / "store"))
+    S.start_score_stream(spark, str(tables), store, str(tmp_path / "ckpt"), leads).awaitTermination()
+    assert len(store.versions("score_replies")) == len(store.versions("lead_scores")) == 1
