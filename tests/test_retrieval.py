@@ -110,3 +110,13 @@ def test_cells_hold_the_strongest_components_and_only_what_is_not_zero(spark, tm
     assert {r.id: len(r.embedding["values"]) // 4 for r in laid_out.collect()} == {"a": 3, "b": 2, "c": 0}
     wanted = index.select("id", F.explode(RT.strongest(F.col("embedding"), 2)).alias("cell")).collect()
     assert sorted(map(tuple, wanted)) == [("a", -3), ("a", 2), ("b", -4), ("b", 1)]
+
+
+def test_queries_of_leads_are_not_gathered_in_one_place(spark, tmp_path):
+    """However small the file of the queries, their token lists may be large."""
+    chunks = [(f"c{i}", str(i), "note", "budget") for i in range(20)]
+    index = RT.embed_chunks(spark.createDataFrame(chunks, "id string, lead_id string, source string, text string"))
+    spark.createDataFrame([(str(i), "budget") for i in range(20)], "lead_id string, query_text string").write.parquet(str(tmp_path / "q"))
+    plan = RT.search_by_lead(index, spark.read.parquet(str(tmp_path / "q")))._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[lead_id#\d+, part#\d+", plan)
+    assert not re.search(r"BroadcastHashJoin \[lead_id#\d+, part#\d+", plan)
