@@ -276,6 +276,12 @@ def approx_search(index: DataFrame, path: str, queries: DataFrame, k: int = 5, c
         semantic_search(index, rest, k, dim, encoder_factory=encoder_factory))
 
 
+def for_each_group(queries: DataFrame, busy: DataFrame) -> DataFrame:
+    """A copy of a lead's query for each of the ``groups`` that ``busy`` gives the lead; one if it gives none."""
+    last = F.coalesce("groups", F.lit(1)) - 1
+    return queries.join(busy, "lead_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0), last))).drop("groups")
+
+
 def search_by_lead(index: DataFrame, queries: DataFrame, k: int = 5,
                    dim: int = DIM, spread: int = 16, busy_from: int = 1_000) -> DataFrame:
     """The ``k`` closest chunks among each lead's own chunks.
@@ -290,12 +296,12 @@ def search_by_lead(index: DataFrame, queries: DataFrame, k: int = 5,
     own = index.where(F.col("lead_id").isNotNull())
     # At most one lead for every busy_from chunks.
     busy = F.broadcast(own.groupBy("lead_id").count().where(F.col("count") >= busy_from).select("lead_id", F.lit(spread).alias("groups")))
-    groups = F.coalesce("groups", F.lit(1))
-    q = queries.join(busy, "lead_id", "left").select(
-        "lead_id", token_buckets(F.col("query_text"), dim).alias("qb"), groups.alias("groups")).select(
-        "lead_id", "qb", query_norm(F.col("qb")).alias("qnorm"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
+    q = queries.select("lead_id", token_buckets(F.col("query_text"), dim).alias("qb")).select(
+        "lead_id", "qb", query_norm(F.col("qb")).alias("qnorm"))
+    q = for_each_group(q, busy)
     c = own.join(busy, "lead_id", "left").select(
-        F.col("id").alias("chunk_id"), "lead_id", "embedding", "text", F.pmod(F.hash("id"), groups).alias("part"))
+        F.col("id").alias("chunk_id"), "lead_id", "embedding", "text",
+        F.pmod(F.hash("id"), F.coalesce("groups", F.lit(1))).alias("part"))
     scored = c.join(q.hint("shuffle_hash"), ["lead_id", "part"]).select(
         "lead_id", "part", "chunk_id", "text",
         cosine(dot_with_buckets(F.col("embedding"), F.col("qb")), F.col("qnorm"),

@@ -120,3 +120,10 @@ def test_queries_of_leads_are_not_gathered_in_one_place(spark, tmp_path):
     plan = RT.search_by_lead(index, spark.read.parquet(str(tmp_path / "q")))._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"ShuffledHashJoin \[lead_id#\d+, part#\d+", plan)
     assert not re.search(r"BroadcastHashJoin \[lead_id#\d+, part#\d+", plan)
+
+
+def test_only_busy_leads_have_copies_of_their_query(spark):
+    queries = spark.createDataFrame([("busy", "budget"), ("quiet", "demo")], "lead_id string, query_text string")
+    busy = spark.createDataFrame([("busy", 3)], "lead_id string, groups int")
+    got = sorted((r.lead_id, r.part) for r in RT.for_each_group(queries, busy).collect())
+    assert got == [("busy", 0), ("busy", 1), ("busy", 2), ("quiet", 0)]
