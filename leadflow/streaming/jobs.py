@@ -1,14 +1,15 @@
 """Streaming jobs: webhook dispatch and live score upkeep.
 
 Both read their log as a file stream; the checkpoint records which files were consumed,
-so a restart neither skips nor repeats input. A batch takes files up to a number of bytes, as
-each has a fixed cost: a log of many small files needs few batches.
+so a restart neither skips nor repeats input. Each batch has a fixed cost, so a log of many
+small files needs few of them.
 
 * Webhooks: a table of deliveries tells which requests were handled. Only requests that are
   new, or turn out to have been delivered earlier, go on to the actions, whose rows are
   appended. Of the history, a batch reads the ids and times of requests that may be
-  delivered again.
-* Score replies: each batch upserts the latest reply and the score of its leads.
+  delivered again. It takes files up to a number of bytes.
+* Score replies: each batch upserts the latest reply and the score of its leads. As that rewrites
+  what is stored, a batch takes all files that have arrived.
 """
 
 from __future__ import annotations
@@ -31,10 +32,9 @@ from leadflow.sources.tables import read_table
 BATCH_BYTES = 1 << 30
 
 
-def _stream(spark: SparkSession, tables_dir: str, table: str, schema) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, table: str, schema, **options) -> DataFrame:
     """A table as a file stream, whether it is one file or a folder of part files."""
-    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
-            .parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]"))
+    return spark.readStream.schema(schema).options(**options).parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def not_delivered_before(requests: DataFrame, deliveries: DataFrame, redelivered_within: str = "7 days") -> DataFrame:
@@ -97,7 +97,8 @@ def start_webhook_dispatch(spark: SparkSession, tables_dir: str, store: TableSto
         }, checkpoint, epoch_id)
         store.append(validated.select("request_id", "received_at"), "webhook_deliveries", checkpoint, epoch_id)
 
-    return (_stream(spark, tables_dir, "webhook_events", WEBHOOK_EVENTS).writeStream.foreachBatch(process)
+    events = _stream(spark, tables_dir, "webhook_events", WEBHOOK_EVENTS, maxBytesPerTrigger=BATCH_BYTES)
+    return (events.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

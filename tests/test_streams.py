@@ -113,3 +113,16 @@ def test_a_reply_log_of_many_small_files_is_stored_once(spark, data_dir, tmp_pat
     store = TableStore(spark, str(tmp_path / "store"))
     S.start_score_stream(spark, str(tables), store, str(tmp_path / "ckpt"), leads).awaitTermination()
     assert len(store.versions("score_replies")) == len(store.versions("lead_scores")) == 1
+
+
+def test_a_long_reply_log_does_not_rewrite_the_stored_scores(spark, data_dir, tmp_path, monkeypatch):
+    """The limit on a batch of webhooks would cut this log into five batches."""
+    monkeypatch.setattr(S, "BATCH_BYTES", 1)
+    tables = tmp_path / "tables"
+    read_table(spark, data_dir, "model_replies").repartition(5).write.parquet(str(tables / "model_replies.parquet"))
+    leads = S.LD.scoring_input(S.LD.current_leads(read_table(spark, data_dir, "crm_leads")), S.AS_OF)
+    store = TableStore(spark, str(tmp_path / "store"))
+    S.start_score_stream(spark, str(tables), store, str(tmp_path / "ckpt"), leads).awaitTermination()
+    assert len(store.versions("score_replies")) == len(store.versions("lead_scores")) == 1
+    assert _sorted(store.read("lead_scores"), ["lead_id", "final_score"]) == _sorted(
+        jobs.score_leads_batch(spark, data_dir), ["lead_id", "final_score"])
